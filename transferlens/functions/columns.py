@@ -125,3 +125,38 @@ def flag_not_within_14_days(reason: Column | str = S.FAILURE_REASON) -> Column:
 def percentage(part: Column | str, total: Column | str) -> Column:
     """``part / total * 100`` as a double, dividing first; null when total is 0 or null."""
     return F.try_divide(_col(part).cast("double"), _col(total).cast("double")) * F.lit(100.0)
+
+
+# ----------------------------------------------------- reference SQL (DuckDB)
+
+def describe_error_code_sql(code: str) -> str:
+    """DuckDB expression: description of error code ``code`` (reference SQL for tests)."""
+    cases = " ".join(
+        f"WHEN {c} THEN '{d}'" for c, d in sorted(S.ERROR_CODE_DESCRIPTIONS.items())
+    )
+    return f"(CASE {code} {cases} ELSE '{S.UNKNOWN_ERROR_CODE}' END)"
+
+
+def unique_errors_sql(codes: str) -> str:
+    """DuckDB expression rendering an error list as :func:`unique_errors` does."""
+    return (
+        "array_to_string(list_transform(list_sort(list_distinct(list_filter("
+        f"{codes}, lambda x: x IS NOT NULL))), lambda c: CAST(c AS VARCHAR) || ' - ' || "
+        f"{describe_error_code_sql('c')}), ', ')"
+    )
+
+
+def hour_bucket_sql(ts: str) -> str:
+    return f"strftime({ts}, '%Y-%m-%d %H:00')"
+
+
+def sla_band_sql(d: str = "sla_duration") -> str:
+    return (
+        f"CASE WHEN {d} <= {S.THREE_DAYS_IN_SECONDS} THEN '{S.WITHIN_3_DAYS}' "
+        f"WHEN {d} <= {S.EIGHT_DAYS_IN_SECONDS} THEN '{S.WITHIN_8_DAYS}' "
+        f"WHEN {d} > {S.EIGHT_DAYS_IN_SECONDS} THEN '{S.BEYOND_8_DAYS}' END"
+    )
+
+
+def percentage_sql(part: str, total: str) -> str:
+    return f"(CAST({part} AS DOUBLE) / CAST(NULLIF({total}, 0) AS DOUBLE) * 100.0)"

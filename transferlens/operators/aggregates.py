@@ -143,3 +143,49 @@ def technical_failure_rate(df: DataFrame) -> DataFrame:
     return totals.withColumn("technical_failures_percentage", pct).withColumn(
         "technical_failures_percentage_text", text.round2_text("technical_failures_percentage")
     )
+
+
+# ----------------------------------------------------- reference SQL (DuckDB)
+
+def _pathway_outcome_counts_sql() -> str:
+    return f"""
+SELECT requesting_supplier AS "requesting supplier", sending_supplier AS "sending supplier", status,
+       failure_reason AS "failure reason",
+       {C.unique_errors_sql('final_error_codes')} AS "unique final errors",
+       {C.unique_errors_sql('sender_error_codes')} AS "unique sender errors",
+       {C.unique_errors_sql('intermediate_error_codes')} AS "unique intermediate errors",
+       conversation_id
+FROM transfers
+"""
+
+
+COUNT_BY_PATHWAY_OUTCOME_SQL = f"""
+SELECT "requesting supplier", "sending supplier", status, "failure reason", "unique final errors",
+       "unique sender errors", "unique intermediate errors",
+       CAST(count(conversation_id) AS BIGINT) AS "number of transfers"
+FROM ({_pathway_outcome_counts_sql()}) t
+GROUP BY ALL
+"""
+
+COUNT_BY_HOUR_SQL = f"""
+SELECT {C.hour_bucket_sql('date_requested')} AS "Date/Time",
+       CAST(count(conversation_id) AS BIGINT) AS "Total number of transfers",
+       CAST(count(*) FILTER (WHERE status = 'Technical failure') AS BIGINT) AS "Total technical failures",
+       CAST(count(*) FILTER (WHERE status = 'Unclassified failure') AS BIGINT) AS "Total unclassified failures"
+FROM transfers GROUP BY 1
+"""
+
+TECHNICAL_FAILURE_RATE_SQL = f"""
+WITH t AS (
+    SELECT CAST(count(*) AS BIGINT) AS total_transfers,
+           CAST(count(*) FILTER (WHERE status = 'Technical failure') AS BIGINT) AS total_technical_failures
+    FROM transfers
+), p AS (
+    SELECT *, {C.percentage_sql('total_technical_failures', 'total_transfers')} AS technical_failures_percentage
+    FROM t
+)
+SELECT *, CASE WHEN technical_failures_percentage IS NOT NULL THEN
+           regexp_replace(regexp_replace(printf('%.2f', technical_failures_percentage), '0$', ''), '[.]$', '.0')
+       END AS technical_failures_percentage_text
+FROM p
+"""

@@ -212,3 +212,104 @@ def approx_distinct_practices_per_supplier(df: DataFrame, relative_sd: float = 0
         .groupBy(C.month_start(S.DATE_REQUESTED).alias("month"), S.REQUESTING_SUPPLIER)
         .agg(F.approx_count_distinct(S.REQUESTING_PRACTICE_ODS_CODE, relative_sd).alias("practices"))
     )
+
+
+# ----------------------------------------------------- reference SQL (DuckDB)
+
+DAILY_TECHNICAL_FAILURE_RATE_SQL = f"""
+SELECT CAST(date_requested AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS total_transfers,
+       CAST(count(*) FILTER (WHERE status = 'Technical failure') AS BIGINT) AS total_technical_failures,
+       {C.percentage_sql("count(*) FILTER (WHERE status = 'Technical failure')", 'count(*)')}
+           AS technical_failures_percentage
+FROM transfers GROUP BY 1
+"""
+
+TECHNICAL_FAILURE_ALERTS_SQL = f"""
+SELECT * FROM ({DAILY_TECHNICAL_FAILURE_RATE_SQL}) d
+WHERE day IS NOT NULL AND total_transfers >= 1 AND technical_failures_percentage > 10.0
+"""
+
+MONTHLY_PATHWAY_FAILURE_RATES_SQL = f"""
+SELECT CAST(date_trunc('month', date_requested) AS DATE) AS month, requesting_supplier, sending_supplier,
+       CAST(count(conversation_id) AS BIGINT) AS transfers,
+       CAST(count(*) FILTER (WHERE conversation_id IS NOT NULL AND status = 'Technical failure') AS BIGINT)
+           AS technical_failures,
+       CAST(count(*) FILTER (WHERE conversation_id IS NOT NULL AND status = 'Unclassified failure') AS BIGINT)
+           AS unclassified_failures,
+       {C.percentage_sql("count(*) FILTER (WHERE conversation_id IS NOT NULL AND status = 'Technical failure')",
+                         'count(conversation_id)')} AS technical_failure_pct
+FROM transfers GROUP BY 1, 2, 3
+"""
+
+ERROR_CODE_FREQUENCY_SQL = f"""
+WITH lists AS (
+    SELECT 'final' AS list, final_error_codes AS codes FROM transfers
+    UNION ALL SELECT 'sender', sender_error_codes FROM transfers
+    UNION ALL SELECT 'intermediate', intermediate_error_codes FROM transfers
+), per_row AS (
+    SELECT list, code, len(list_filter(codes, lambda x: x = code)) AS n
+    FROM (SELECT list, codes, unnest(list_distinct(list_filter(codes, lambda x: x IS NOT NULL))) AS code FROM lists)
+)
+SELECT list, code, {C.describe_error_code_sql('code')} AS description,
+       CAST(count(*) AS BIGINT) AS transfers, CAST(sum(n) AS BIGINT) AS occurrences
+FROM per_row GROUP BY list, code
+"""
+
+DESCRIBE_ERROR_CODE_SQL = f"""
+SELECT code, {C.describe_error_code_sql('code')} AS description FROM (
+    SELECT DISTINCT unnest(list_filter(list_concat(coalesce(final_error_codes, []), coalesce(sender_error_codes, []),
+                                                   coalesce(intermediate_error_codes, [])),
+                                       lambda x: x IS NOT NULL)) AS code
+    FROM transfers
+)
+"""
+
+PATHWAY_ERROR_CODE_BREAKDOWN_SQL = """
+WITH tech AS (
+    SELECT requesting_supplier, sending_supplier,
+           list_distinct(list_filter(final_error_codes, lambda x: x IS NOT NULL)) AS codes
+    FROM transfers WHERE status = 'Technical failure'
+), exploded AS (
+    SELECT requesting_supplier, sending_supplier, unnest(codes) AS code FROM tech WHERE len(codes) > 0
+    UNION ALL
+    SELECT requesting_supplier, sending_supplier, CAST(NULL AS BIGINT) FROM tech WHERE codes IS NULL OR len(codes) = 0
+)
+SELECT requesting_supplier, sending_supplier, code, CAST(count(*) AS BIGINT) AS transfers
+FROM exploded GROUP BY 1, 2, 3
+"""
+
+PRACTICE_SUPPLIER_HISTORY_SQL = """
+SELECT requesting_practice_ods_code, requesting_supplier,
+       min(date_requested) AS first_requested, max(date_requested) AS last_requested,
+       CAST(count(*) AS BIGINT) AS rows
+FROM transfers WHERE requesting_practice_ods_code IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_FAILING_PRACTICES_SQL = f"""
+WITH p AS (
+    SELECT requesting_practice_ods_code, CAST(count(*) AS BIGINT) AS transfers,
+           CAST(count(*) FILTER (WHERE status = 'Technical failure') AS BIGINT) AS technical_failures
+    FROM transfers
+    WHERE requesting_practice_ods_code IS NOT NULL AND conversation_id IS NOT NULL
+    GROUP BY 1
+)
+SELECT CAST(rank AS INTEGER) AS rank, requesting_practice_ods_code, transfers, technical_failures, pct FROM (
+    SELECT row_number() OVER (ORDER BY technical_failures DESC, requesting_practice_ods_code ASC) AS rank,
+           requesting_practice_ods_code, transfers, technical_failures,
+           {C.percentage_sql('technical_failures', 'transfers')} AS pct
+    FROM p
+) WHERE rank <= 20
+"""
+
+AREA_TRANSFER_FLOWS_SQL = """
+SELECT sending_practice_sicbl_ods_code, requesting_practice_sicbl_ods_code,
+       CAST(count(conversation_id) AS BIGINT) AS transfers,
+       CAST(count(*) FILTER (WHERE conversation_id IS NOT NULL AND status = 'Technical failure') AS BIGINT)
+           AS technical_failures,
+       CAST(count(*) FILTER (WHERE conversation_id IS NOT NULL AND status = 'Process failure') AS BIGINT)
+           AS process_failures,
+       CAST(count(*) FILTER (WHERE conversation_id IS NOT NULL AND status = 'Unclassified failure') AS BIGINT)
+           AS unclassified_failures
+FROM transfers GROUP BY 1, 2
+"""

@@ -130,3 +130,20 @@ def _latest_version(spark: SparkSession, table_path: str, below: int) -> int | N
                 continue
     older = [v for v in versions if v < below]
     return max(older) if older else None
+
+
+# ----------------------------------------------------- reference SQL (DuckDB)
+
+DUPLICATE_CONVERSATIONS_SQL = """
+SELECT conversation_id, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT (conversation_id, date_requested, last_sender_message_timestamp,
+            requesting_practice_asid, requesting_practice_name, requesting_supplier,
+            requesting_practice_ods_code, requesting_practice_sicbl_ods_code, requesting_practice_sicbl_name,
+            sending_practice_asid, sending_practice_name, sending_supplier, sending_practice_ods_code,
+            sending_practice_sicbl_ods_code, sending_practice_sicbl_name, sla_duration, status,
+            failure_reason, final_error_codes, sender_error_codes, intermediate_error_codes)) AS BIGINT)
+           AS variants,
+       CAST(count(DISTINCT status) + max(CASE WHEN status IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS statuses
+FROM transfers WHERE conversation_id IS NOT NULL
+GROUP BY conversation_id HAVING count(*) > 1
+"""

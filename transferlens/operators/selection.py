@@ -111,3 +111,70 @@ def quarantine_problem() -> F.Column:
 def label_quarantine(df: DataFrame) -> DataFrame:
     """Add ``problem`` to every row: null for usable rows."""
     return df.withColumn("problem", quarantine_problem())
+
+
+# ----------------------------------------------------- reference SQL (DuckDB)
+
+FILTER_FAILURES_SQL = """
+SELECT * FROM transfers WHERE status IN ('Technical failure', 'Unclassified failure')
+"""
+
+FILTER_RECEIVED_SQL = """
+SELECT * FROM transfers WHERE status IN ('Integrated on time', 'Process failure')
+"""
+
+FLAG_FAILURE_STATUS_SQL = """
+SELECT conversation_id, date_requested, status,
+       status = 'Technical failure' AS is_technical_failure,
+       status = 'Unclassified failure' AS is_unclassified_failure
+FROM transfers
+"""
+
+SLA_BAND_SQL = f"""
+SELECT conversation_id, sla_duration, {C.sla_band_sql()} AS sla_band FROM transfers
+"""
+
+
+def _received_flag_sql(condition: str) -> str:
+    return f"""
+SELECT conversation_id, status, failure_reason, sla_duration,
+       CAST(CASE WHEN {condition} THEN 1 ELSE 0 END AS INTEGER) AS flag
+FROM transfers WHERE status IN ('Integrated on time', 'Process failure')
+"""
+
+
+FLAG_WITHIN_3_DAYS_SQL = _received_flag_sql(
+    f"status = 'Integrated on time' AND sla_duration <= {S.THREE_DAYS_IN_SECONDS}"
+)
+FLAG_WITHIN_8_DAYS_SQL = _received_flag_sql(
+    f"status = 'Integrated on time' AND sla_duration > {S.THREE_DAYS_IN_SECONDS} "
+    f"AND sla_duration <= {S.EIGHT_DAYS_IN_SECONDS}"
+)
+FLAG_NOT_WITHIN_8_DAYS_SQL = _received_flag_sql(
+    "failure_reason IN ('Integrated late', 'Transferred, not integrated')"
+)
+FLAG_INTEGRATED_LATE_SQL = _received_flag_sql("failure_reason = 'Integrated late'")
+FLAG_NOT_WITHIN_14_DAYS_SQL = _received_flag_sql("failure_reason = 'Transferred, not integrated'")
+
+HOUR_BUCKET_SQL = f"""
+SELECT conversation_id, date_requested, {C.hour_bucket_sql('date_requested')} AS hour FROM transfers
+"""
+
+UNIQUE_ERRORS_SQL = f"""
+SELECT conversation_id,
+       {C.unique_errors_sql('final_error_codes')} AS unique_final_errors,
+       {C.unique_errors_sql('sender_error_codes')} AS unique_sender_errors,
+       {C.unique_errors_sql('intermediate_error_codes')} AS unique_intermediate_errors
+FROM transfers
+"""
+
+QUARANTINE_INVALID_TRANSFERS_SQL = """
+SELECT conversation_id, date_requested, status,
+       CASE WHEN conversation_id IS NULL THEN 'null conversation_id'
+            WHEN date_requested IS NULL THEN 'null date_requested'
+            WHEN status IS NULL THEN 'null status'
+            WHEN status NOT IN ('Integrated on time', 'Technical failure', 'Process failure',
+                                'Unclassified failure') THEN 'unknown status'
+       END AS problem
+FROM transfers
+"""

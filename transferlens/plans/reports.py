@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transferlens import schema as S
+from transferlens.functions import columns as C
 from transferlens.operators import aggregates as A
 from transferlens.operators import ordering as O
 from transferlens.operators import selection as sel
@@ -90,3 +91,38 @@ def generate_report(name: str, transfers: DataFrame, order: Sequence[str] = DEFA
     except KeyError:
         raise ValueError(f"unknown report name {name!r}") from None
     return plan(transfers)
+
+
+# ----------------------------------------------------- reference SQL (DuckDB)
+
+TRANSFER_OUTCOMES_PER_SUPPLIER_PATHWAY_SQL = f"""
+WITH counted AS ({A.COUNT_BY_PATHWAY_OUTCOME_SQL})
+SELECT *,
+       CAST("number of transfers" AS DOUBLE) / CAST(sum("number of transfers") OVER () AS DOUBLE) * 100.0
+           AS "% of transfers",
+       CASE WHEN status = 'Technical failure' THEN
+           CAST("number of transfers" AS DOUBLE)
+           / CAST(sum(CASE WHEN status = 'Technical failure' THEN "number of transfers" END) OVER () AS DOUBLE) * 100.0
+       END AS "% of technical failures",
+       CAST("number of transfers" AS DOUBLE)
+           / CAST(sum("number of transfers") OVER (PARTITION BY "requesting supplier", "sending supplier") AS DOUBLE)
+           * 100.0 AS "% of supplier pathway"
+FROM counted
+"""
+
+TRANSFER_LEVEL_TECHNICAL_FAILURES_SQL = f"""
+SELECT sending_practice_asid AS "sending practice ASID", sending_supplier AS "sending supplier",
+       sending_practice_ods_code AS "sending practice ODS code",
+       sending_practice_sicbl_ods_code AS "sending practice Sub ICB Location ODS code",
+       requesting_practice_asid AS "requesting practice ASID", requesting_supplier AS "requesting supplier",
+       requesting_practice_ods_code AS "requesting practice ODS code",
+       requesting_practice_sicbl_ods_code AS "requesting practice Sub ICB Location ODS code",
+       conversation_id AS "conversation ID", date_requested AS "date requested", status,
+       failure_reason AS "failure reason",
+       {C.unique_errors_sql('final_error_codes')} AS "unique final errors",
+       {C.unique_errors_sql('sender_error_codes')} AS "unique sender errors",
+       {C.unique_errors_sql('intermediate_error_codes')} AS "unique intermediate errors"
+FROM transfers WHERE status IN ('Technical failure', 'Unclassified failure')
+"""
+
+TRANSFER_DETAILS_BY_HOUR_SQL = A.COUNT_BY_HOUR_SQL
