@@ -93,7 +93,8 @@ def test_flags_are_never_null(spark, make_transfers):
 def test_round2_text_matches_python_round(spark):
     values = [15.384615384615385, 100.0, 0.0, 1 / 4000 * 100, 1 / 32 * 100, 0.125, 0.375, 2.675, 99.995,
               0.005, 12.345, 1 / 3 * 100, 2 / 3 * 100] + [k / 200 for k in range(0, 20001, 7)]
-    got = one_column(spark, values, "double", X.round2_text)
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r.t for r in X.with_round2_text(df, "v", "t").collect()]
     assert got == [repr(round(v, 2)) for v in values]
 
 

@@ -17,11 +17,11 @@ def _col(c: Column | str) -> Column:
 
 
 def error_code_map() -> Column:
-    """Literal map from error code (bigint) to its description."""
-    pairs = []
-    for code, description in sorted(S.ERROR_CODE_DESCRIPTIONS.items()):
-        pairs += [F.lit(code).cast("bigint"), F.lit(description)]
-    return F.create_map(*pairs)
+    """Literal map from error code (bigint) to its description, folded to a constant."""
+    pairs = ", ".join(
+        f"CAST({code} AS BIGINT), '{description}'" for code, description in sorted(S.ERROR_CODE_DESCRIPTIONS.items())
+    )
+    return F.expr(f"map({pairs})")
 
 
 def describe_error_code(code: Column | str) -> Column:
@@ -29,16 +29,21 @@ def describe_error_code(code: Column | str) -> Column:
     return F.coalesce(F.try_element_at(error_code_map(), _col(code)), F.lit(S.UNKNOWN_ERROR_CODE))
 
 
-def unique_errors(codes: Column | str) -> Column:
-    """Render an error list as ``"{code} - {description}"`` items joined by ``", "``.
+def canonical_codes(codes: Column | str) -> Column:
+    """An error list reduced to its distinct non-null codes in numeric order (null stays null).
 
-    Nulls are dropped, codes de-duplicated and sorted numerically.  An empty
-    list or a list of nulls gives ``""``; a null list gives null.
+    Two lists render to the same text exactly when their canonical forms are
+    equal, so grouping can use this cheap form and render only the groups.
     """
+    # array_except against [null] drops nulls and repeats in one native step.
+    return F.sort_array(F.array_except(_col(codes), F.array(F.lit(None).cast("bigint"))))
+
+
+def render_codes(canonical: Column | str) -> Column:
+    """Render a canonical error list as ``"{code} - {description}"`` items joined by ``", "``."""
     mapping = error_code_map()
-    distinct_sorted = F.array_sort(F.array_distinct(F.array_compact(_col(codes))))
     rendered = F.transform(
-        distinct_sorted,
+        _col(canonical),
         lambda c: F.concat(
             c.cast("string"),
             F.lit(" - "),
@@ -48,6 +53,15 @@ def unique_errors(codes: Column | str) -> Column:
     return F.array_join(rendered, ", ")
 
 
+def unique_errors(codes: Column | str) -> Column:
+    """Render an error list as ``"{code} - {description}"`` items joined by ``", "``.
+
+    Nulls are dropped, codes de-duplicated and sorted numerically.  An empty
+    list or a list of nulls gives ``""``; a null list gives null.
+    """
+    return render_codes(canonical_codes(codes))
+
+
 def hour_bucket(ts: Column | str) -> Column:
     """The hour a zone-less timestamp falls in, as the text ``YYYY-MM-DD HH:00``.
 

@@ -35,20 +35,31 @@ def count_by_pathway_outcome(df: DataFrame) -> DataFrame:
     """Count conversation ids per supplier pathway, outcome and rendered error lists.
 
     Null keys form their own groups; a null conversation id is not counted.
+    Rows are grouped by the canonical (sorted, distinct, non-null) error
+    lists, which render one-to-one to the published text, and only the
+    grouped rows are rendered: the string work is per group, not per
+    transfer.
     """
-    keyed = sel.with_unique_errors(df).select(
+    keyed = df.select(
         F.col(S.REQUESTING_SUPPLIER).alias("requesting supplier"),
         F.col(S.SENDING_SUPPLIER).alias("sending supplier"),
         F.col(S.STATUS).alias("status"),
         F.col(S.FAILURE_REASON).alias("failure reason"),
-        "unique final errors",
-        "unique sender errors",
-        "unique intermediate errors",
+        C.canonical_codes(S.FINAL_ERROR_CODES).alias("_final"),
+        C.canonical_codes(S.SENDER_ERROR_CODES).alias("_sender"),
+        C.canonical_codes(S.INTERMEDIATE_ERROR_CODES).alias("_intermediate"),
         S.CONVERSATION_ID,
     )
-    return keyed.groupBy(*PATHWAY_OUTCOME_KEYS).agg(
+    counted = keyed.groupBy(*PATHWAY_OUTCOME_KEYS[:4], "_final", "_sender", "_intermediate").agg(
         F.count(S.CONVERSATION_ID).alias(NUMBER_OF_TRANSFERS)
     )
+    return counted.select(
+        *PATHWAY_OUTCOME_KEYS[:4],
+        C.render_codes("_final").alias("unique final errors"),
+        C.render_codes("_sender").alias("unique sender errors"),
+        C.render_codes("_intermediate").alias("unique intermediate errors"),
+        NUMBER_OF_TRANSFERS,
+    )
 
 
 HOUR = "Date/Time"
@@ -140,8 +151,10 @@ def technical_failure_rate(df: DataFrame) -> DataFrame:
         F.count_if(C.has_status(S.TECHNICAL_FAILURE)).alias("total_technical_failures"),
     )
     pct = C.percentage("total_technical_failures", "total_transfers")
-    return totals.withColumn("technical_failures_percentage", pct).withColumn(
-        "technical_failures_percentage_text", text.round2_text("technical_failures_percentage")
+    return text.with_round2_text(
+        totals.withColumn("technical_failures_percentage", pct),
+        "technical_failures_percentage",
+        "technical_failures_percentage_text",
     )
 
 

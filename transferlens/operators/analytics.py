@@ -90,11 +90,9 @@ def error_code_frequency(df: DataFrame) -> DataFrame:
 
 def describe_error_codes(df: DataFrame) -> DataFrame:
     """Every distinct non-null code in any error list, with its description."""
-    all_codes = F.concat(
-        *[F.coalesce(F.array_compact(F.col(c)), F.array().cast("array<bigint>")) for c in S.ERROR_CODE_LISTS]
-    )
+    all_codes = F.concat(*[F.coalesce(F.col(c), F.array().cast("array<bigint>")) for c in S.ERROR_CODE_LISTS])
     return (
-        df.select(F.explode(F.array_distinct(all_codes)).alias("code"))
+        df.select(F.explode(C.canonical_codes(all_codes)).alias("code"))
         .distinct()
         .select("code", C.describe_error_code("code").alias("description"))
     )
@@ -105,7 +103,7 @@ def pathway_error_code_breakdown(df: DataFrame) -> DataFrame:
 
     A row with no non-null final code counts under a null code.
     """
-    codes = F.array_distinct(F.array_compact(F.col(S.FINAL_ERROR_CODES)))
+    codes = C.canonical_codes(S.FINAL_ERROR_CODES)
     return (
         df.where(_tech())
         .select(S.REQUESTING_SUPPLIER, S.SENDING_SUPPLIER, F.explode_outer(codes).alias("code"))
