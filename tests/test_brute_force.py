@@ -54,8 +54,8 @@ def test_upsert_in_two_batches_equals_one_merge(spark, table, scratch):
     deliveries = read_transfers(spark, f"{path}/transfers.parquet", with_order=True)
     half = len(frame) // 2
     state_path = scratch("state")
-    upsert_latest_state(spark, deliveries.where(F.col(S.ORDER_ROW) < half), state_path, version=1)
-    merged = upsert_latest_state(spark, deliveries.where(F.col(S.ORDER_ROW) >= half), state_path, version=2)
+    upsert_latest_state(spark, deliveries.where(F.col(S.ORDER_ROW) < half), state_path, buckets=8)
+    merged = upsert_latest_state(spark, deliveries.where(F.col(S.ORDER_ROW) >= half), state_path, buckets=8)
     once = jobs.upsert_latest_transfer_state(spark, path)
     cols = [*S.TRANSFER_COLUMNS, "deliveries"]
     assert _rows(merged.select(*cols)) == _rows(once.select(*cols))

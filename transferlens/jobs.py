@@ -46,10 +46,6 @@ def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/transfer_partitions.parquet")
 
 
-def _working(df: DataFrame) -> DataFrame:
-    return df.select(*S.TRANSFER_COLUMNS)
-
-
 # ------------------------------------------------------------- sources
 
 def scan_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,9 +349,10 @@ def practice_identity_components(spark: SparkSession, data_dir: str) -> DataFram
 
 def upsert_latest_transfer_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole table into a fresh state table keyed by conversation id; return the state."""
-    state = CV.upsert_latest_state(
-        spark, _transfers(spark, data_dir, with_order=True), scratch_path(spark, "transfer-state"), version=1
-    )
+    from transferlens.session import checkpoint_root
+
+    checkpoint_root(spark)
+    state = CV.upsert_latest_state(spark, _transfers(spark, data_dir, with_order=True), scratch_path(spark, "transfer-state"))
     return state.select(*S.TRANSFER_COLUMNS, CV.DELIVERIES)
 
 

@@ -1,7 +1,7 @@
 """Per-conversation views: repeated deliveries and the latest state of each transfer.
 
 The transfer feed re-delivers conversations: exact copies, and newer
-classifications of the same conversation.  Both operators shuffle once, on
+classifications of the same conversation.  The operators shuffle once, on
 ``conversation_id``; ids are near-unique, so no key is hot (null ids, the one
 large group, are left out before the shuffle).
 """
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from transferlens import schema as S
 
 DELIVERIES = "deliveries"
-_LATEST_KEY = "_latest_key"
 
 
 def duplicate_conversations(df: DataFrame) -> DataFrame:
@@ -89,47 +88,54 @@ def merge_latest_state(current: DataFrame | None, deliveries: DataFrame) -> Data
     )
 
 
+STATE_BUCKET = "state_bucket"
+
+
+def state_bucket(buckets: int) -> F.Column:
+    """The state-table partition a conversation id belongs to."""
+    return F.pmod(F.xxhash64(F.col(S.CONVERSATION_ID)), F.lit(buckets)).cast("int")
+
+
 def upsert_latest_state(
-    spark: SparkSession, deliveries: DataFrame, table_path: str, version: int, partitions: int | None = None
+    spark: SparkSession, deliveries: DataFrame, table_path: str, buckets: int = 64
 ) -> DataFrame:
-    """Merge ``deliveries`` into the state table at ``table_path`` and write version ``version``.
+    """Merge ``deliveries`` into the state table at ``table_path``, replacing changed rows.
 
-    Versions live in ``{table_path}/version={n}``; each merge reads the
-    newest version below ``version`` and writes a new one clustered by
-    ``conversation_id``, so an interrupted merge never damages the version
-    readers use, and rerunning a merge rewrites the same version.  The
-    caller applies each batch of deliveries once, with increasing versions.
+    The state table is partitioned by a hash bucket of ``conversation_id``.
+    A merge reads only the buckets the new deliveries touch (partition
+    pruning), folds the deliveries in, and rewrites just those buckets
+    (dynamic partition overwrite); untouched buckets are not read or
+    written.  Each batch of deliveries is applied once.
     """
-    previous = _latest_version(spark, table_path, below=version)
-    current = spark.read.parquet(f"{table_path}/version={previous}") if previous is not None else None
-    merged = merge_latest_state(current, deliveries)
-    n = partitions or spark.sparkContext.defaultParallelism
+    fresh = deliveries.where(F.col(S.CONVERSATION_ID).isNotNull()).withColumn(STATE_BUCKET, state_bucket(buckets))
+    touched = [r[0] for r in fresh.select(STATE_BUCKET).distinct().collect()]
+    if not touched:
+        return spark.read.parquet(table_path) if _exists(spark, table_path) else latest_transfer_state(fresh)
+    current = None
+    if _exists(spark, table_path):
+        current = (
+            spark.read.parquet(table_path)
+            .where(F.col(STATE_BUCKET).isin(touched))
+            .drop(STATE_BUCKET)
+        )
+    merged = merge_latest_state(current, fresh.drop(STATE_BUCKET)).withColumn(STATE_BUCKET, state_bucket(buckets))
+    # Materialise before overwriting the buckets it was read from.
+    merged = merged.checkpoint()
     (
-        merged.repartition(n, S.CONVERSATION_ID)
-        .sortWithinPartitions(S.CONVERSATION_ID)
+        merged.repartition(STATE_BUCKET)
+        .sortWithinPartitions(STATE_BUCKET, S.CONVERSATION_ID)
         .write.mode("overwrite")
-        .parquet(f"{table_path}/version={version}")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(STATE_BUCKET)
+        .parquet(table_path)
     )
-    return spark.read.parquet(f"{table_path}/version={version}")
+    return spark.read.parquet(table_path)
 
 
-def _latest_version(spark: SparkSession, table_path: str, below: int) -> int | None:
+def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return None
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            try:
-                versions.append(int(name.split("=", 1)[1]))
-            except ValueError:
-                continue
-    older = [v for v in versions if v < below]
-    return max(older) if older else None
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
 # ----------------------------------------------------- reference SQL (DuckDB)
