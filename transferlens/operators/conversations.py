@@ -1,9 +1,9 @@
 """Per-conversation views: repeated deliveries and the latest state of each transfer.
 
 The transfer feed re-delivers conversations: exact copies, and newer
-classifications of the same conversation.  The operators shuffle once, on
-``conversation_id``; ids are near-unique, so no key is hot (null ids, the one
-large group, are left out before the shuffle).
+classifications of the same conversation.  Rows with a null id are left out
+before any shuffle, and every aggregate is combined map-side, so a hot id
+costs one partial row per task.
 """
 
 from __future__ import annotations
@@ -20,10 +20,12 @@ def duplicate_conversations(df: DataFrame) -> DataFrame:
     """Conversation ids held by more than one row: rows, distinct variants and statuses.
 
     Variants compare all 21 columns (nulls equal, error lists element by
-    element); a null status counts as a status value.  The table is
-    partitioned by id once; both aggregation levels reuse that partitioning.
+    element); a null status counts as a status value.  Both levels combine
+    map-side before their shuffle: the first is keyed by (id, whole row), so
+    even an id holding a large share of rows spreads its variants over many
+    tasks, and the second sees at most one partial row per task and id.
     """
-    keyed = df.where(F.col(S.CONVERSATION_ID).isNotNull()).repartition(S.CONVERSATION_ID)
+    keyed = df.where(F.col(S.CONVERSATION_ID).isNotNull())
     variants = keyed.groupBy(S.CONVERSATION_ID, F.struct(*S.TRANSFER_COLUMNS).alias("_row")).agg(
         F.count(F.lit(1)).alias("_copies")
     )
