@@ -121,8 +121,10 @@ def upsert_latest_state(
             .drop(STATE_BUCKET)
         )
     merged = merge_latest_state(current, fresh.drop(STATE_BUCKET)).withColumn(STATE_BUCKET, state_bucket(buckets))
-    # Materialise before overwriting the buckets it was read from.
-    merged = merged.checkpoint()
+    if current is not None:
+        # Materialise (in the checkpoint folder) before overwriting the
+        # buckets the merge reads from.
+        merged = merged.checkpoint()
     (
         merged.repartition(STATE_BUCKET)
         .sortWithinPartitions(STATE_BUCKET, S.CONVERSATION_ID)
