@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from transferlens import schema as S
 from transferlens.functions import columns as C
+from transferlens.sinks.csv import remove_own
 
 RATE_COLUMNS = ("day", "total_transfers", "total_technical_failures", "technical_failures_percentage")
 
@@ -46,13 +47,21 @@ def start_daily_rate(
         .parquet(source_path)
     )
     counts = daily_counts(stream)
+    written: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # The complete table has one row per request day: a few hundred rows.
         rates = batch.withColumn(
             "technical_failures_percentage", C.percentage("total_technical_failures", "total_transfers")
         ).select(*RATE_COLUMNS)
-        rates.coalesce(1).write.mode("overwrite").parquet(f"{target_path}/batch={batch_id}")
+        folder = f"{target_path}/batch={batch_id}"
+        rates.coalesce(1).write.mode("overwrite").parquet(folder)
         _write_pointer(spark, target_path, batch_id)
+        # Folders this query wrote earlier in this run are superseded once the
+        # pointer has moved on; keep the previous one for readers in flight.
+        written.append(folder)
+        while len(written) > 2:
+            remove_own(spark, written.pop(0))
 
     writer = (
         counts.writeStream.outputMode("complete")
