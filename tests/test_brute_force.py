@@ -133,3 +133,15 @@ def test_approx_distinct_practices_within_five_percent(spark, table):
         assert r.practices >= 1
         close += abs(r.practices - truth) <= 0.05 * truth
     assert close >= 0.95 * len(rows)
+
+
+def test_components_of_a_long_chain(spark):
+    from transferlens.operators.identity import connected_components
+
+    # Made-up links: a chain code0-asid0-code1-asid1-...-code59, plus one separate pair.
+    links = [(f"C{i:03d}", f"A{i:03d}") for i in range(60)] + [(f"C{i + 1:03d}", f"A{i:03d}") for i in range(59)]
+    links.append(("Z999", "Q999"))
+    codes, asids = connected_components(spark.createDataFrame(links, "code string, asid string"))
+    labels = {r.code: r.component for r in codes.collect()}
+    assert labels == {**{f"C{i:03d}": "C000" for i in range(60)}, "Z999": "Z999"}
+    assert {r.asid: r.component for r in asids.collect()}["A059"] == "C000"

@@ -7,9 +7,10 @@ practice identity, named after its least code.
 The components come from min-label propagation over the de-duplicated link
 table, which is bounded by the number of distinct (code, ASID) pairs, not by
 the number of transfers: however many rows a hot practice has, it adds one
-edge per ASID.  Each round is two joins and two grouped minimums; labels are
-checkpointed to the shared checkpoint folder every round so the lineage
-stays one round long, and the loop stops when no label changes.
+edge per ASID.  Each round is a few joins and grouped minimums over that
+table; labels are checkpointed to the shared checkpoint folder every round
+so the lineage stays one round long, and the loop stops when no label
+changes.
 """
 
 from __future__ import annotations
@@ -32,30 +33,39 @@ def practice_links(df: DataFrame) -> DataFrame:
     return requesting.unionByName(sending).where(F.col("code").isNotNull() & F.col("asid").isNotNull()).distinct()
 
 
-def connected_components(links: DataFrame, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
+def connected_components(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Label every code and every ASID with the least code of its component.
 
     Returns ``(code_labels, asid_labels)`` with columns ``(code, component)``
-    and ``(asid, component)``.
+    and ``(asid, component)``.  Each round spreads the least label one hop
+    (code to ASID to code) and then shortcuts every label to its own label's
+    label, which shortens long chains quickly.  Labels only ever decrease, so
+    the loop ends when a round changes nothing.
     """
     spark = links.sparkSession
     checkpoint_root(spark)
     edges = links.select("code", "asid").checkpoint()
     labels = edges.select("code").distinct().withColumn("component", F.col("code")).checkpoint()
-    asid_labels = None
-    for _ in range(max_rounds):
-        asid_labels = (
-            edges.join(labels, "code").groupBy("asid").agg(F.min("component").alias("component"))
-        )
-        proposed = (
-            edges.join(asid_labels, "asid").groupBy("code").agg(F.min("component").alias("proposed"))
+    while True:
+        asid_labels = edges.join(labels, "code").groupBy("asid").agg(F.min("component").alias("component"))
+        proposed = edges.join(asid_labels, "asid").groupBy("code").agg(F.min("component").alias("proposed"))
+        spread = labels.join(proposed, "code", "left").select(
+            "code",
+            "component",
+            F.least(F.col("component"), F.coalesce(F.col("proposed"), F.col("component"))).alias("next"),
         )
+        representative = spread.select(F.col("code").alias("rep"), F.col("next").alias("rep_next"))
         updated = (
-            labels.join(proposed, "code", "left")
+            spread.join(representative, spread["next"] == representative["rep"], "left")
+            .select(
+                "code",
+                F.least(F.col("next"), F.coalesce(F.col("rep_next"), F.col("next"))).alias("component_new"),
+                "component",
+            )
             .select(
                 "code",
-                F.least(F.col("component"), F.coalesce(F.col("proposed"), F.col("component"))).alias("component"),
-                (F.col("proposed") < F.col("component")).alias("_changed"),
+                F.col("component_new").alias("component"),
+                (F.col("component_new") < F.col("component")).alias("_changed"),
             )
             .checkpoint()
         )
@@ -63,8 +73,6 @@ def connected_components(links: DataFrame, max_rounds: int = 100) -> tuple[DataF
         labels = updated.drop("_changed")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     asid_labels = edges.join(labels, "code").groupBy("asid").agg(F.min("component").alias("component"))
     return labels, asid_labels
 
