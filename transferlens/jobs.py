@@ -77,6 +77,7 @@ def window_custom(
     spark: SparkSession, data_dir: str, start: dt.datetime = dt.datetime(2023, 10, 1),
     end: dt.datetime = dt.datetime(2023, 10, 15),
 ) -> DataFrame:
+    """Transfers requested inside an explicit window of whole days (default 2023-10-01 to 2023-10-15)."""
     return WIN.custom_window(start, end).restrict(_transfers(spark, data_dir))
 
 
@@ -84,54 +85,65 @@ def window_last_days(
     spark: SparkSession, data_dir: str, number_of_days: int = 30, cutoff_days: int = 14,
     as_of: dt.date = dt.date(2023, 12, 20),
 ) -> DataFrame:
+    """Transfers of the last n days ending a cutoff before the run date (default 30 days, cutoff 14, 2023-12-20)."""
     return WIN.last_days_window(number_of_days, cutoff_days, as_of).restrict(_transfers(spark, data_dir))
 
 
 def window_last_months(
     spark: SparkSession, data_dir: str, number_of_months: int = 3, as_of: dt.date = dt.date(2024, 1, 10)
 ) -> DataFrame:
+    """Transfers of the n whole months before the run date's month (default 3 months before January 2024)."""
     return WIN.last_months_window(number_of_months, as_of).restrict(_transfers(spark, data_dir))
 
 
 # ------------------------------------------------------------ requests
 
 def resolve_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report request validated, with its resolved cutoff, window label and bounds, or the reason it is invalid."""
     return Q.resolve_report_requests(_requests(spark, data_dir)).select(*Q.RESOLVED_COLUMNS)
 
 
 def window_day_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per valid request and day of its window."""
     return Q.window_day_spine(Q.resolve_report_requests(_requests(spark, data_dir))).select("request_id", "day")
 
 
 def request_input_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily input file every valid request must read, per window day."""
     return Q.request_input_paths(Q.resolve_report_requests(_requests(spark, data_dir)))
 
 
 def request_missing_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per valid request, the window days whose daily file the store listing lacks."""
     return Q.request_missing_partitions(Q.resolve_report_requests(_requests(spark, data_dir)), _listing(spark, data_dir))
 
 
 def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The path each valid request's report is published at."""
     return Q.publish_paths(Q.resolve_report_requests(_requests(spark, data_dir)))
 
 
 # ------------------------------------------------------ selections, flags
 
 def filter_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Technical and unclassified failures, all 21 columns."""
     return SEL.filter_failures(_transfers(spark, data_dir))
 
 
 def filter_received(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers the requesting practice received (on time or process failure), all 21 columns."""
     return SEL.filter_received(_transfers(spark, data_dir))
 
 
 def flag_failure_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transfer with its technical-failure and unclassified-failure flags."""
     return SEL.flag_failure_status(_transfers(spark, data_dir)).select(
         S.CONVERSATION_ID, S.DATE_REQUESTED, S.STATUS, "is_technical_failure", "is_unclassified_failure"
     )
 
 
 def sla_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transfer's integration time banded within 3 days, within 8 days or beyond."""
     return _transfers(spark, data_dir).select(S.CONVERSATION_ID, S.SLA_DURATION, C.sla_band().alias("sla_band"))
 
 
@@ -141,22 +153,27 @@ def _received_flag(spark: SparkSession, data_dir: str, flag: F.Column) -> DataFr
 
 
 def flag_within_3_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received transfers flagged 1 when integrated on time within three days."""
     return _received_flag(spark, data_dir, C.flag_within_3_days())
 
 
 def flag_within_8_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received transfers flagged 1 when integrated on time after three and within eight days."""
     return _received_flag(spark, data_dir, C.flag_within_8_days())
 
 
 def flag_not_within_8_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received transfers flagged 1 when integrated late or never integrated."""
     return _received_flag(spark, data_dir, C.flag_not_within_8_days())
 
 
 def flag_integrated_late(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received transfers flagged 1 when integrated late."""
     return _received_flag(spark, data_dir, C.flag_integrated_late())
 
 
 def flag_not_within_14_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received transfers flagged 1 when transferred but not integrated."""
     return _received_flag(spark, data_dir, C.flag_not_within_14_days())
 
 
@@ -176,10 +193,12 @@ def quarantine_invalid_transfers(spark: SparkSession, data_dir: str) -> DataFram
 # ---------------------------------------------------------- scalar maps
 
 def describe_error_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct error code found in the error lists, with its description."""
     return AN.describe_error_codes(_transfers(spark, data_dir))
 
 
 def hour_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transfer labelled with the hour it was requested in."""
     return _transfers(spark, data_dir).select(
         S.CONVERSATION_ID, S.DATE_REQUESTED, C.hour_bucket(S.DATE_REQUESTED).alias("hour")
     )
@@ -198,40 +217,49 @@ def unique_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------- aggregates
 
 def technical_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run metric over the whole table: rows, technical failures, percentage and its two-place text."""
     return A.technical_failure_rate(_transfers(spark, data_dir))
 
 
 def count_by_pathway_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome counts per supplier pathway, status, reason and rendered error lists."""
     return A.count_by_pathway_outcome(_transfers(spark, data_dir))
 
 
 def count_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers, technical and unclassified failures per requested hour."""
     return A.count_by_hour(_transfers(spark, data_dir))
 
 
 def practice_sla_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requesting practice: integration-time flag sums, transfers received and first-row names."""
     received = SEL.filter_received(_transfers(spark, data_dir, with_order=True))
     return A.practice_sla_totals(received, R.TABLE_ORDER)
 
 
 def practice_first_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requesting practice: area name, area code and practice name of its first received row."""
     received = SEL.filter_received(_transfers(spark, data_dir, with_order=True))
     return A.practice_first_attributes(received, R.TABLE_ORDER)
 
 
 def practice_sla_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requesting practice: flag sums with their percentages of transfers received."""
     return A.practice_sla_percentages(practice_sla_totals(spark, data_dir))
 
 
 def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome counts with their share of all transfers."""
     return W.share_of_total(count_by_pathway_outcome(spark, data_dir))
 
 
 def share_of_pathway(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome counts with their share of their supplier pathway."""
     return W.share_of_pathway(count_by_pathway_outcome(spark, data_dir))
 
 
 def share_of_technical_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome counts with their share of all technical failures."""
     return W.share_of_technical_failures(count_by_pathway_outcome(spark, data_dir))
 
 
@@ -241,28 +269,34 @@ def sort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_practices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The integration-times report, numbered in report order."""
     return O.with_row_number(sub_icb_location_level_integration_times(spark, data_dir), O.practice_order())
 
 
 def sort_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly counts, numbered by hour."""
     return O.with_row_number(count_by_hour(spark, data_dir), [F.col(A.HOUR).asc()])
 
 
 # -------------------------------------------------------------- reports
 
 def transfer_outcomes_per_supplier_pathway(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcomes-per-supplier-pathway report over the whole table."""
     return R.transfer_outcomes_per_supplier_pathway(_transfers(spark, data_dir))
 
 
 def transfer_level_technical_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transfer-level technical failures report over the whole table, in table order."""
     return R.transfer_level_technical_failures(_transfers(spark, data_dir, with_order=True), R.TABLE_ORDER)
 
 
 def sub_icb_location_level_integration_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The integration-times report over the whole table."""
     return R.sub_icb_location_level_integration_times(_transfers(spark, data_dir, with_order=True), R.TABLE_ORDER)
 
 
 def transfer_details_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transfers-by-hour report over the whole table."""
     return R.transfer_details_by_hour(_transfers(spark, data_dir))
 
 
@@ -294,56 +328,69 @@ def run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------- monitoring
 
 def daily_technical_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request day: rows, technical failures and their percentage."""
     return AN.daily_technical_failure_rate(_transfers(spark, data_dir))
 
 
 def technical_failure_alerts(
     spark: SparkSession, data_dir: str, threshold: float = 10.0, minimum_volume: int = 1
 ) -> DataFrame:
+    """Request days whose technical failure percentage is above the threshold."""
     return AN.technical_failure_alerts(daily_technical_failure_rate(spark, data_dir), threshold, minimum_volume)
 
 
 def monthly_pathway_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and supplier pathway: transfers, technical and unclassified failures, percentage."""
     return AN.monthly_pathway_failure_rates(_transfers(spark, data_dir))
 
 
 def error_code_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per error list kind and code: transfers holding it and total occurrences."""
     return AN.error_code_frequency(_transfers(spark, data_dir))
 
 
 def pathway_error_code_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Technical failures per supplier pathway and distinct final error code."""
     return AN.pathway_error_code_breakdown(_transfers(spark, data_dir))
 
 
 def practice_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requesting practices seen under more than one name, with first and last names in table order."""
     return AN.practice_renames(_transfers(spark, data_dir, with_order=True))
 
 
 def duplicate_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversation ids delivered more than once: rows, distinct variants, distinct statuses."""
     return CV.duplicate_conversations(_transfers(spark, data_dir))
 
 
 def practice_supplier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requesting practice and supplier: first and last request seen, and rows."""
     return AN.practice_supplier_history(_transfers(spark, data_dir))
 
 
 def top_failing_practices(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The k requesting practices with most technical failures."""
     return AN.top_failing_practices(_transfers(spark, data_dir), k)
 
 
 def area_transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sending and requesting Sub ICB Location: transfers and failures by kind."""
     return AN.area_transfer_flows(_transfers(spark, data_dir))
 
 
 def sla_duration_percentiles_by_practice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of on-time integration seconds per practice."""
     return AN.sla_duration_percentiles_by_practice(_transfers(spark, data_dir))
 
 
 def approx_distinct_practices_per_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct requesting practices per month and requesting supplier."""
     return AN.approx_distinct_practices_per_supplier(_transfers(spark, data_dir))
 
 
 def practice_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Practice codes grouped with the codes and ASIDs they are linked to."""
     return ID.practice_identity_components(_transfers(spark, data_dir))
 
 
