@@ -123,3 +123,16 @@ def test_risk_model_beats_chance_on_held_out_rows(spark):
     scored = score_transfers(model.model, df)
     assert scored.count() == 4000
     assert scored.where(F.col("failure_probability").between(0, 1)).count() == 4000
+
+
+def test_outcome_totals_are_a_one_row_broadcast(spark, small_dir):
+    plan = _plan(jobs.transfer_outcomes_per_supplier_pathway(spark, small_dir))
+    assert "CartesianProduct" not in plan
+    assert "Broadcast" in plan
+
+
+def test_aggregates_combine_before_the_shuffle(spark, small_dir):
+    for job in (jobs.transfer_details_by_hour, jobs.daily_technical_failure_rate, jobs.area_transfer_flows,
+                jobs.sub_icb_location_level_integration_times, jobs.duplicate_conversations):
+        plan = _plan(job(spark, small_dir))
+        assert "partial_" in plan, job.__name__
