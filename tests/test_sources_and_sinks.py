@@ -131,3 +131,14 @@ def test_report_path_layout():
     )
     daily = last_days_window(1, 10, dt.date(2022, 1, 1))
     assert (daily.start, daily.end) == (dt.datetime(2021, 12, 21), dt.datetime(2021, 12, 22))
+
+
+def test_large_report_is_published_as_ordered_parts(spark, tmp_path):
+    df = spark.range(0, 3000, numPartitions=5).selectExpr("cast(id as bigint) as n").orderBy("n")
+    path = CSV.write_report_csv(spark, df, str(tmp_path / "big.csv"), single_file=None, max_single_file_bytes=100)
+    folder = path.replace("file:", "")
+    assert os.path.isdir(folder)
+    parts = sorted(n for n in os.listdir(folder) if n.startswith("part-") and not n.endswith(".crc"))
+    lines = [line for n in parts for line in open(os.path.join(folder, n)).read().splitlines()]
+    assert open(os.path.join(folder, "header.csv")).read() == '"n"\n'
+    assert lines == [str(i) for i in range(3000)]
