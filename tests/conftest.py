@@ -44,6 +44,7 @@ def odd_dir(data_root) -> str:
     return os.path.join(data_root, "odd")
 
 
+# Default values of a made-up on-time transfer; tests override what they need.
 DEFAULTS = {
     S.CONVERSATION_ID: None,
     S.DATE_REQUESTED: dt.datetime(2021, 1, 1, 12, 0),

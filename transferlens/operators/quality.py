@@ -16,12 +16,13 @@ def write_quarantine_split(spark: SparkSession, df: DataFrame, path: str) -> tup
 
     The rows are labelled once and written partitioned by destination, so
     ``{path}/table=usable`` and ``{path}/table=quarantine`` are separate
-    tables without scanning the input twice.  Returns both tables as read back.
+    tables without scanning the input twice.  ``path`` must not exist yet.
+    Returns both tables as read back.
     """
     labelled = label_quarantine(df).withColumn(
         "table", F.when(F.col("problem").isNull(), F.lit(USABLE)).otherwise(F.lit(QUARANTINE))
     )
-    labelled.write.mode("overwrite").partitionBy("table").parquet(path)
+    labelled.write.mode("errorifexists").partitionBy("table").parquet(path)
     usable = spark.read.parquet(f"{path}/table={USABLE}") if _exists(spark, f"{path}/table={USABLE}") else None
     quarantined = (
         spark.read.parquet(f"{path}/table={QUARANTINE}") if _exists(spark, f"{path}/table={QUARANTINE}") else None
