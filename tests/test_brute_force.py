@@ -145,3 +145,30 @@ def test_components_of_a_long_chain(spark):
     labels = {r.code: r.component for r in codes.collect()}
     assert labels == {**{f"C{i:03d}": "C000" for i in range(60)}, "Z999": "Z999"}
     assert {r.asid: r.component for r in asids.collect()}["A059"] == "C000"
+
+
+def test_integration_times_per_practice(spark, table):
+    path, frame = table
+    received = frame[frame[S.STATUS].isin([S.INTEGRATED_ON_TIME, S.PROCESS_FAILURE])].sort_values("_pos")
+    expected = {}
+    for code, g in received.groupby(S.REQUESTING_PRACTICE_ODS_CODE, dropna=False):
+        first = g.iloc[0]
+        on_time = g[S.STATUS] == S.INTEGRATED_ON_TIME
+        d = g[S.SLA_DURATION]
+        reason = g[S.FAILURE_REASON]
+        expected[_key(code) if isinstance(code, str) else None] = (
+            _key(first[S.REQUESTING_PRACTICE_SICBL_NAME]), _key(first[S.REQUESTING_PRACTICE_SICBL_ODS_CODE]),
+            _key(first[S.REQUESTING_PRACTICE_NAME]), int(g[S.CONVERSATION_ID].notna().sum()),
+            int((on_time & (d <= 259200)).sum()), int((on_time & (d > 259200) & (d <= 691200)).sum()),
+            int(reason.isin(["Integrated late", "Transferred, not integrated"]).sum()),
+            int((reason == "Integrated late").sum()), int((reason == "Transferred, not integrated").sum()),
+        )
+    got = {}
+    for r in jobs.sub_icb_location_level_integration_times(spark, path).collect():
+        got[r["Requesting practice ODS"]] = (
+            r["Sub ICB Location name"], r["Sub ICB Location ODS"], r["Requesting practice name"],
+            r["GP2GP Transfers received"], r["Integrated within 3 days"], r["Integrated within 8 days"],
+            r["Not integrated within 8 days (integrated late + not integrated)"], r["Integrated late"],
+            r["Not integrated within 14 days"],
+        )
+    assert got == expected

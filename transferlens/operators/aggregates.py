@@ -98,19 +98,29 @@ def practice_sla_totals(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Per requesting practice: the five integration-time flag sums, the transfer
     count and the area and practice names of its first row in ``order``.
 
-    The three attributes travel in one struct so they come from the same row
-    (a null in that row is kept), and ``min_by`` keeps the aggregate
-    partial-aggregable, so a hot practice is combined map-side.
+    Two levels.  The first groups by practice, the three names and all but
+    the last order column, keeping the least last order column (a number
+    for table order) with the sums: a hash aggregate over the data, combined
+    map-side, whose output holds one row per name variant and file, not
+    per transfer.  The second picks, per practice, the names of the least
+    order key with ``min_by`` over that small result, so the three names come
+    from one row (nulls kept) and no full-data sort is needed.
     """
     flagged = df.withColumns(sel.sla_flag_columns())
+    *outer, last = list(order)
+    level1 = flagged.groupBy(S.REQUESTING_PRACTICE_ODS_CODE, *FIRST_ATTRIBUTES, *outer).agg(
+        F.min(last).alias("_first_position"),
+        *[F.sum(F.col(name)).cast("bigint").alias(name) for name in sel.SLA_FLAG_NAMES],
+        F.count(S.CONVERSATION_ID).alias(TRANSFERS_RECEIVED),
+    )
     first = F.min_by(
         F.struct(*[F.col(c) for c in FIRST_ATTRIBUTES]),
-        F.struct(*[F.col(c) for c in order]),
+        F.struct(*[F.col(c) for c in outer], F.col("_first_position")),
     ).alias("_first")
-    aggregated = flagged.groupBy(S.REQUESTING_PRACTICE_ODS_CODE).agg(
+    aggregated = level1.groupBy(S.REQUESTING_PRACTICE_ODS_CODE).agg(
         first,
         *[F.sum(F.col(name)).cast("bigint").alias(name) for name in sel.SLA_FLAG_NAMES],
-        F.count(S.CONVERSATION_ID).alias(TRANSFERS_RECEIVED),
+        F.sum(TRANSFERS_RECEIVED).cast("bigint").alias(TRANSFERS_RECEIVED),
     )
     return aggregated.select(
         S.REQUESTING_PRACTICE_ODS_CODE,
