@@ -132,13 +132,8 @@ def practice_sla_totals(df: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def practice_first_attributes(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Per requesting practice, the area name, area code and practice name of its first row."""
-    first = F.min_by(
-        F.struct(*[F.col(c) for c in FIRST_ATTRIBUTES]),
-        F.struct(*[F.col(c) for c in order]),
-    ).alias("_first")
-    return df.groupBy(S.REQUESTING_PRACTICE_ODS_CODE).agg(first).select(
-        S.REQUESTING_PRACTICE_ODS_CODE, *[F.col(f"_first.{c}").alias(c) for c in FIRST_ATTRIBUTES]
-    )
+    totals = practice_sla_totals(df, order)
+    return totals.select(S.REQUESTING_PRACTICE_ODS_CODE, *FIRST_ATTRIBUTES)
 
 
 def practice_sla_percentages(df: DataFrame) -> DataFrame:

@@ -115,19 +115,24 @@ def pathway_error_code_breakdown(df: DataFrame) -> DataFrame:
 def practice_renames(df: DataFrame) -> DataFrame:
     """Requesting practices seen under more than one exact name, with first and last names.
 
-    ``df`` must carry the table-order columns.
+    ``df`` must carry the table-order columns.  The data is first reduced by
+    a hash aggregate to one row per (practice, name, file) with the first
+    and last row positions; names, their first and last appearance and the
+    row count per practice come from that small result.
     """
-    order = F.struct(F.col(S.ORDER_FILE), F.col(S.ORDER_ROW))
     named = df.where(
         F.col(S.REQUESTING_PRACTICE_ODS_CODE).isNotNull() & F.col(S.REQUESTING_PRACTICE_NAME).isNotNull()
     )
+    per_name = named.groupBy(S.REQUESTING_PRACTICE_ODS_CODE, S.REQUESTING_PRACTICE_NAME, S.ORDER_FILE).agg(
+        F.min(S.ORDER_ROW).alias("_first"), F.max(S.ORDER_ROW).alias("_last"), F.count(F.lit(1)).alias("_rows")
+    )
     return (
-        named.groupBy(S.REQUESTING_PRACTICE_ODS_CODE)
+        per_name.groupBy(S.REQUESTING_PRACTICE_ODS_CODE)
         .agg(
             F.count_distinct(S.REQUESTING_PRACTICE_NAME).alias("distinct_names"),
-            F.min_by(S.REQUESTING_PRACTICE_NAME, order).alias("first_name"),
-            F.max_by(S.REQUESTING_PRACTICE_NAME, order).alias("last_name"),
-            F.count(F.lit(1)).alias("rows"),
+            F.min_by(S.REQUESTING_PRACTICE_NAME, F.struct(F.col(S.ORDER_FILE), F.col("_first"))).alias("first_name"),
+            F.max_by(S.REQUESTING_PRACTICE_NAME, F.struct(F.col(S.ORDER_FILE), F.col("_last"))).alias("last_name"),
+            F.sum("_rows").cast("bigint").alias("rows"),
         )
         .where(F.col("distinct_names") > 1)
     )
