@@ -136,3 +136,11 @@ def test_aggregates_combine_before_the_shuffle(spark, small_dir):
                 jobs.sub_icb_location_level_integration_times, jobs.duplicate_conversations):
         plan = _plan(job(spark, small_dir))
         assert "partial_" in plan, job.__name__
+
+
+def test_distributed_row_numbers_follow_the_order(spark):
+    from transferlens.operators.ordering import with_row_number
+
+    df = spark.range(0, 20000, numPartitions=9).selectExpr("id", "(id * 7919) % 20000 as k")
+    numbered = with_row_number(df, [F.col("k").desc()]).collect()
+    assert sorted((r.row_number, r.k) for r in numbered) == [(i + 1, 19999 - i) for i in range(20000)]
