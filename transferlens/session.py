@@ -1,8 +1,9 @@
 """Spark session settings and shared scratch locations.
 
 Jobs that cut lineage or stage output write under the shared folder the
-cluster names in ``spark.checkpoint.dir``.  Only when that is unset (a laptop
-or a test) is a fresh local folder created and set as the checkpoint folder.
+cluster names in ``spark.checkpoint.dir``.  Only when that is unset on a
+local master (a laptop or a test) is a fresh local folder created and set as
+the checkpoint folder; on a cluster an unset folder is an error.
 """
 
 from __future__ import annotations
@@ -43,6 +44,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return (sc.getCheckpointDir() or configured).rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set: name a folder shared by the cluster (for example on HDFS or object storage)"
+        )
     local = tempfile.mkdtemp(prefix="transferlens-checkpoints-")
     sc.setCheckpointDir(local)
     return (sc.getCheckpointDir() or local).rstrip("/")
