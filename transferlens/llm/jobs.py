@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from transferlens.llm.embedding_dedup import similar_embeddings
 from transferlens.llm.exact_dedup import exact_duplicates
 from transferlens.llm.language_id import identify_languages
+from transferlens.llm.language_model import score_texts
 from transferlens.llm.mixing import mix_to_weights
 from transferlens.llm.near_dedup import near_duplicate_groups
 from transferlens.llm.packing import pack_documents
@@ -84,3 +85,8 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of same-label embeddings with a cosine of at least 0.93."""
     return similar_embeddings(read(spark, data_dir, "embeddings"))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model and word-frequency scores of every document, learned from nine tenths of them."""
+    return score_texts(read(spark, data_dir, "documents"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -54,9 +55,9 @@ class SubwordEncoder:
 
     def learn(self, pieces: list[bytes]) -> None:
         merge = self.letters._encode_single_piece
-        encoded = [merge(p) if p.decode().removeprefix(" ").isalpha() else None for p in pieces]
+        encoded = [merge(p) if p.decode(errors="replace").removeprefix(" ").isalpha() else None for p in pieces]
         rest = [i for i, x in enumerate(encoded) if x is None]
-        for i, x in zip(rest, self.tokenizer.encode_batch_fast([pieces[i].decode() for i in rest], add_special_tokens=False), strict=True):
+        for i, x in zip(rest, self.tokenizer.encode_batch_fast([pieces[i].decode(errors="replace") for i in rest], add_special_tokens=False), strict=True):
             encoded[i] = x.ids
         length = np.array([len(x) for x in encoded], np.int64)
         flat = np.fromiter((i for x in encoded for i in x), np.int64, int(length.sum()))
@@ -85,17 +86,21 @@ class SubwordEncoder:
         cut[starts[:-1][np.diff(starts) > 0]] = True
         cuts = np.flatnonzero(cut)
         ends = np.append(cuts[1:], len(data))
-        pieces = word_array(texts, Words(cuts, ends, np.zeros(0))).dictionary_encode()
+        ids, length = self.look_up(word_array(texts, Words(cuts, ends, np.zeros(0))))
+        total = np.concatenate([[0], np.cumsum(length)])
+        return ids, total[np.searchsorted(cuts, starts)]
+
+    def look_up(self, pieces: pa.Array, prefix: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces, each after ``prefix``, one after the other, and how many each has."""
+        pieces = pieces.dictionary_encode()
         if len(self.known) > REMEMBERED:
             self.forget()
-        distinct = pieces.dictionary.to_pylist()
+        distinct = [prefix + p for p in pieces.dictionary.to_pylist()]
         if fresh := [p for p in distinct if p not in self.known]:
             self.learn(fresh)
         at = np.fromiter((self.known[p] for p in distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
         length = self.length[at]
-        ids = self.ids[spans(self.begin[at], length)]
-        total = np.concatenate([[0], np.cumsum(length)])
-        return ids, total[np.searchsorted(cuts, starts)]
+        return self.ids[spans(self.begin[at], length)], length
 
 
 def encode_slice(definition: str) -> SubwordEncoder:
