@@ -134,15 +134,14 @@ def pseudonym(key: str, value: Column) -> Column:
 
     # The issuer's first digit stays, the last digit is the check digit.
     size = F.length(digits)
-    card_options = None
-    for n in range(13, 20):
-        card = F.transform(
-            F.array(feistel(key, f"card{n}", F.substring(digits, 2, n - 8).cast("long"), F.substring(digits, n - 6, 6).cast("long"), 10 ** (n - 8), 10**6)),
-            lambda p, n=n: F.concat(F.substring(digits, 1, 1), padded(p.l, n - 8), padded(p.r, 6)),
-        )[0]
-        card_options = F.when(size == n, card) if card_options is None else card_options.when(size == n, card)
+
+    def card_body(n: int) -> Column:
+        pair = feistel(key, f"card{n}", F.substring(digits, 2, n - 8).cast("long"), F.substring(digits, n - 6, 6).cast("long"), 10 ** (n - 8), 10**6)
+        return F.transform(F.array(pair), lambda p: F.concat(F.substring(digits, 1, 1), padded(p.l, n - 8), padded(p.r, 6)))[0]
+
+    bodies = F.coalesce(*(F.when(size == n, card_body(n)) for n in range(13, 20)))
     cards = F.transform(
-        F.array(card_options), lambda body: refill(value, F.concat(body, ((10 - luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10).cast("string")))
+        F.array(bodies), lambda body: refill(value, F.concat(body, ((10 - luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10).cast("string")))
     )[0]
 
     # Area and exchange run from 200 to 999; a leading country code stays.
