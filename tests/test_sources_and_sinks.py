@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from transferlens import schema as S
+from transferlens.operators.quality import write_quarantine_split
 from transferlens.plans.windows import custom_window, last_days_window
 from transferlens.sinks import csv as CSV
 from transferlens.sinks.publish import report_path
@@ -101,7 +102,7 @@ def test_missing_partitions_from_listing(spark):
 
 def test_csv_dialect_bytes(spark, tmp_path):
     df = spark.createDataFrame(
-        [("a", 1, 50.0, dt.datetime(2019, 12, 19, 18, 2, 29, 985000)),
+        [("a", 1, 50.0, dt.datetime(2024, 2, 29, 7, 8, 9, 120000)),
          ('b"c', None, 0.0005, None),
          (None, 3, 1e-7, dt.datetime(2019, 1, 1)),
          ("", 0, 33.33333333333333, dt.datetime(2019, 1, 1, 0, 0, 0, 1))],
@@ -110,7 +111,7 @@ def test_csv_dialect_bytes(spark, tmp_path):
     path = CSV.write_report_csv(spark, df.coalesce(1), str(tmp_path / "out.csv"))
     assert CSV.read_text_file(spark, path) == (
         '"s","i","d","t"\n'
-        '"a",1,50,2019-12-19 18:02:29.985000\n'
+        '"a",1,50,2024-02-29 07:08:09.120000\n'
         '"b""c",,0.0005,\n'
         ',3,1e-7,2019-01-01 00:00:00.000000\n'
         '"",0,33.33333333333333,2019-01-01 00:00:00.000001\n'
@@ -125,20 +126,34 @@ def test_csv_keeps_sorted_order_across_partitions(spark, tmp_path):
 
 
 def test_report_path_layout():
-    window = custom_window(dt.date(2022, 3, 5), dt.date(2022, 3, 7))
+    window = custom_window(dt.date(2024, 5, 30), dt.date(2024, 6, 2))
     assert report_path("s3a://reports", window, 0, "TRANSFER_DETAILS_BY_HOUR") == (
-        "s3a://reports/v5/custom/2022/03/05/2022-03-05-to-2022-03-06-transfer_details_by_hour--0-days-cutoff.csv"
+        "s3a://reports/v5/custom/2024/05/30/2024-05-30-to-2024-06-01-transfer_details_by_hour--0-days-cutoff.csv"
     )
-    daily = last_days_window(1, 10, dt.date(2022, 1, 1))
-    assert (daily.start, daily.end) == (dt.datetime(2021, 12, 21), dt.datetime(2021, 12, 22))
+    daily = last_days_window(2, 5, dt.date(2024, 3, 4))
+    assert (daily.start, daily.end) == (dt.datetime(2024, 2, 26), dt.datetime(2024, 2, 28))
 
 
-def test_large_report_is_published_as_ordered_parts(spark, tmp_path):
+def test_report_published_as_ordered_parts_replaces_the_last_one(spark, tmp_path):
+    CSV.write_report_csv(spark, spark.range(5), str(tmp_path / "big.csv"), single_file=False)
     df = spark.range(0, 3000, numPartitions=5).selectExpr("cast(id as bigint) as n").orderBy("n")
-    path = CSV.write_report_csv(spark, df, str(tmp_path / "big.csv"), single_file=None, max_single_file_bytes=100)
+    path = CSV.write_report_csv(spark, df, str(tmp_path / "big.csv"), single_file=False)
     folder = path.replace("file:", "")
     assert os.path.isdir(folder)
     parts = sorted(n for n in os.listdir(folder) if n.startswith("part-") and not n.endswith(".crc"))
     lines = [line for n in parts for line in open(os.path.join(folder, n)).read().splitlines()]
     assert open(os.path.join(folder, "header.csv")).read() == '"n"\n'
     assert lines == [str(i) for i in range(3000)]
+
+
+def test_every_file_of_a_table_is_checked(spark, tmp_path):
+    rows = spark.createDataFrame([], S.TRANSFER_SCHEMA)
+    rows.write.parquet(str(tmp_path / "table"))
+    rows.drop(S.STATUS).write.mode("append").parquet(str(tmp_path / "table"))
+    with pytest.raises(TransferSchemaError, match="missing column status"):
+        read_transfers(spark, str(tmp_path / "table"))
+
+
+def test_quarantine_tables_exist_without_rows(spark, tmp_path):
+    usable, quarantined = write_quarantine_split(spark, spark.createDataFrame([], S.TRANSFER_SCHEMA), str(tmp_path / "split"))
+    assert (usable.count(), quarantined.count()) == (0, 0)

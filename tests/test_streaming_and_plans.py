@@ -15,7 +15,7 @@ from transferlens import schema as S
 from transferlens.operators import analytics as AN
 from transferlens.plans import reports as R
 from transferlens.sources.daily_files import daily_object_key
-from transferlens.sources.transfers import read_transfers
+from transferlens.sources.transfers import TransferSchemaError, read_transfers
 from transferlens.streaming import daily_rate, ingest
 
 
@@ -57,12 +57,16 @@ def test_incremental_ingest_survives_restarts_and_rejects_bad_files(spark, tmp_p
         _put(store, d, _day_table(d, 4))
         expected += 4
     _put(store, days[5], _day_table(days[5], 3).drop_columns([S.STATUS]))  # made-up bad file
+    # Long before the newest file seen, yet new; and a stray copy beside a loaded day's file.
+    os.utime(os.path.join(store, daily_object_key(14, days[3])), (10**9, 10**9))
+    stray = os.path.join(store, daily_object_key(14, days[0])).replace("2023-07-01-t", "copy-2023-07-01-t")
+    pq.write_table(_day_table(days[0], 1), stray)
     run()
     loaded = ingest.read_ingested(spark, f"{work}/t")
     assert loaded.count() == expected
     assert loaded.select("source_day", "row_in_file").distinct().count() == expected
     rejected = spark.read.parquet(f"{work}/r").collect()
-    assert [os.path.basename(r.path) for r in rejected] == ["2023-07-06-transfers.parquet"]
+    assert sorted(os.path.basename(r.path) for r in rejected) == ["2023-07-06-transfers.parquet", "copy-2023-07-01-transfers.parquet"]
 
 
 def test_daily_rate_stream_equals_batch_after_restarts(spark, tmp_path):
@@ -72,6 +76,7 @@ def test_daily_rate_stream_equals_batch_after_restarts(spark, tmp_path):
     tables = [_day_table(d, 7) for d in days] + [_day_table(days[0], 5, S.PROCESS_FAILURE)]
     for i, t in enumerate(tables):
         pq.write_table(t, os.path.join(src, f"part-{i:03d}.parquet"))
+        os.utime(os.path.join(src, f"part-{i:03d}.parquet"), (1.6e9 - i * 1e7,) * 2)  # each looks much older than the last
         q = daily_rate.start_daily_rate(spark, src, f"{work}/rates", f"{work}/ckpt")
         q.awaitTermination()
     streamed = {tuple(r) for r in daily_rate.read_daily_rate(spark, f"{work}/rates").collect()}
@@ -79,6 +84,13 @@ def test_daily_rate_stream_equals_batch_after_restarts(spark, tmp_path):
     assert streamed == {tuple(r) for r in batch.collect()}
 
 
+def test_daily_rate_stream_refuses_a_file_without_a_column(spark, tmp_path):
+    os.makedirs(tmp_path / "in")
+    pq.write_table(_day_table(dt.date(2023, 7, 1), 3).drop_columns([S.STATUS]), tmp_path / "in" / "a.parquet")
+    with pytest.raises(TransferSchemaError):
+        daily_rate.start_daily_rate(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "c"))
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

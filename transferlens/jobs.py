@@ -185,9 +185,7 @@ def project_display_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every row with its quarantine problem and write the two tables; returns the labels."""
     usable, quarantined = QL.write_quarantine_split(spark, _transfers(spark, data_dir), scratch_path(spark, "quarantine"))
-    parts = [t for t in (usable, quarantined) if t is not None]
-    combined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return combined.select(S.CONVERSATION_ID, S.DATE_REQUESTED, S.STATUS, "problem")
+    return usable.unionByName(quarantined).select(S.CONVERSATION_ID, S.DATE_REQUESTED, S.STATUS, "problem")
 
 
 # ---------------------------------------------------------- scalar maps
@@ -394,12 +392,15 @@ def practice_identity_components(spark: SparkSession, data_dir: str) -> DataFram
     return ID.practice_identity_components(_transfers(spark, data_dir))
 
 
-def upsert_latest_transfer_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole table into a fresh state table keyed by conversation id; return the state."""
+def upsert_latest_transfer_state(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the table's deliveries into the state table at ``table_path`` and return the state.
+
+    Without a path the state table is a new one in the scratch folder.
+    """
     from transferlens.session import checkpoint_root
 
     checkpoint_root(spark)
-    state = CV.upsert_latest_state(spark, _transfers(spark, data_dir, with_order=True), scratch_path(spark, "transfer-state"))
+    state = CV.upsert_latest_state(spark, _transfers(spark, data_dir, with_order=True), table_path or scratch_path(spark, "transfer-state"))
     return state.select(*S.TRANSFER_COLUMNS, CV.DELIVERIES)
 
 

@@ -44,8 +44,8 @@ class RiskModel:
 
 
 def features(transfers: DataFrame) -> DataFrame:
-    """Model inputs: categorical text features and the 0/1 label (null status rows dropped)."""
-    prepared = transfers.where(F.col(S.STATUS).isNotNull()).select(
+    """Model inputs: categorical text features and the 0/1 label, null where the status is."""
+    return transfers.select(
         S.CONVERSATION_ID,
         S.DATE_REQUESTED,
         *[F.coalesce(F.col(c), F.lit("<null>")).alias(c) for c in CATEGORICAL[:6]],
@@ -53,9 +53,8 @@ def features(transfers: DataFrame) -> DataFrame:
         F.coalesce(F.dayofweek(F.col(S.DATE_REQUESTED).cast("date")).cast("string"), F.lit("<null>")).alias(
             "request_weekday"
         ),
-        C.has_status(S.TECHNICAL_FAILURE).cast("double").alias(LABEL),
+        F.when(F.col(S.STATUS).isNotNull(), C.has_status(S.TECHNICAL_FAILURE).cast("double")).alias(LABEL),
     )
-    return prepared
 
 
 def _split(df: DataFrame, held_out_share: float) -> tuple[DataFrame, DataFrame]:
@@ -68,7 +67,7 @@ def train_risk_model(
     transfers: DataFrame, num_features: int = 1 << 18, reg_param: float = 0.01, held_out_share: float = 0.2
 ) -> RiskModel:
     """Fit the model on all but a hashed held-out share, and report held-out ROC AUC."""
-    data = features(transfers)
+    data = features(transfers).where(F.col(LABEL).isNotNull())
     train, test = _split(data, held_out_share)
     pipeline = Pipeline(
         stages=[
@@ -86,7 +85,7 @@ def train_risk_model(
 
 
 def score_transfers(model: PipelineModel, transfers: DataFrame) -> DataFrame:
-    """Every transfer with a known status and its predicted chance of technical failure."""
+    """Every transfer and its predicted chance of technical failure; the label is null where the status is."""
     scored = model.transform(features(transfers))
     return scored.select(
         S.CONVERSATION_ID,

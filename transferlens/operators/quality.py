@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from transferlens.operators.selection import label_quarantine
 
@@ -12,25 +11,13 @@ QUARANTINE = "quarantine"
 
 
 def write_quarantine_split(spark: SparkSession, df: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Write usable and quarantined rows as two tables in one pass over ``df``.
+    """Write usable and quarantined rows as two tables, ``{path}/usable`` and ``{path}/quarantine``.
 
-    The rows are labelled once and written partitioned by destination, so
-    ``{path}/table=usable`` and ``{path}/table=quarantine`` are separate
-    tables without scanning the input twice.  ``path`` must not exist yet.
+    Both tables always exist, also without rows.  ``path`` must not exist yet.
     Returns both tables as read back.
     """
-    labelled = label_quarantine(df).withColumn(
-        "table", F.when(F.col("problem").isNull(), F.lit(USABLE)).otherwise(F.lit(QUARANTINE))
-    )
-    labelled.write.mode("errorifexists").partitionBy("table").parquet(path)
-    usable = spark.read.parquet(f"{path}/table={USABLE}") if _exists(spark, f"{path}/table={USABLE}") else None
-    quarantined = (
-        spark.read.parquet(f"{path}/table={QUARANTINE}") if _exists(spark, f"{path}/table={QUARANTINE}") else None
-    )
-    return usable, quarantined
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    labelled = label_quarantine(df)
+    for name, rows in ((USABLE, labelled.where("problem IS NULL")), (QUARANTINE, labelled.where("problem IS NOT NULL"))):
+        rows.write.mode("errorifexists").parquet(f"{path}/{name}")
+    read = spark.read.schema(labelled.schema)
+    return read.parquet(f"{path}/{USABLE}"), read.parquet(f"{path}/{QUARANTINE}")

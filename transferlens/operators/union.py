@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from transferlens import schema as S
 from transferlens.sources import daily_files as D
+from transferlens.sources.transfers import check_files
 
 ROW_IN_DAY = "row_in_day"
 UNION_COLUMNS = (*S.TRANSFER_COLUMNS, D.SOURCE_DAY, ROW_IN_DAY)
@@ -24,7 +25,7 @@ def union_daily_tables(spark: SparkSession, day_files: Sequence[tuple[dt.date, s
     """
     ordered = sorted(day_files)
     paths = [p for _, p in ordered]
-    D.check_files(spark, paths)
+    check_files(spark, paths)
     stacked = D.read_daily_files(spark, paths)
     return stacked.select(*S.TRANSFER_COLUMNS, D.SOURCE_DAY, F.col(D.ROW_IN_FILE).alias(ROW_IN_DAY))
 

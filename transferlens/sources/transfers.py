@@ -9,6 +9,7 @@ the working types.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,37 @@ def schema_problems(stored: T.StructType) -> list[str]:
     return problems
 
 
+def stored_schemas(spark: SparkSession, paths: Iterable[str]) -> dict[str, T.StructType | str]:
+    """Each Parquet file's own schema, or why it can't be read.
+
+    Spark reads the footers, so every file system of the session will do; no
+    row is read.
+    """
+
+    def read(path: str) -> T.StructType | str:
+        try:
+            return spark.read.parquet(path).schema
+        except Exception as exc:  # a bad file must not hide the others
+            return f"unreadable: {str(exc).splitlines()[0]}"
+
+    paths = list(paths)
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        return dict(zip(paths, pool.map(read, paths), strict=True))
+
+
+def file_schema_problems(spark: SparkSession, paths: Iterable[str]) -> dict[str, str | None]:
+    """Each file's differences from the working schema as text, or None when it fits."""
+    found = stored_schemas(spark, paths)
+    return {path: stored if isinstance(stored, str) else "; ".join(schema_problems(stored)) or None for path, stored in found.items()}
+
+
+def check_files(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Fail, naming every offending file, if any file lacks or mistypes a column."""
+    bad = {path: problem for path, problem in file_schema_problems(spark, paths).items() if problem}
+    if bad:
+        raise TransferSchemaError("; ".join(f"{path}: {problem}" for path, problem in sorted(bad.items())))
+
+
 def check_transfer_schema(df: DataFrame, source: str = "transfer table") -> None:
     """Raise :class:`TransferSchemaError` naming every problem of ``df``'s schema."""
     problems = schema_problems(df.schema)
@@ -79,12 +111,9 @@ def read_transfers(spark: SparkSession, path: str | list[str], with_order: bool
     paths = [path] if isinstance(path, str) else list(path)
     raw = spark.read.parquet(*paths)
     check_transfer_schema(raw, ", ".join(paths))
+    if len(files := raw.inputFiles()) > 1:
+        check_files(spark, files)
     if with_order:
         raw = with_table_order(raw)
         return cast_to_working_types(raw, keep=S.ORDER_COLUMNS)
     return cast_to_working_types(raw)
-
-
-def order_key(prefix_cols: Iterable[str] = ()) -> F.Column:
-    """Struct that sorts rows by table order, optionally after other columns."""
-    return F.struct(*[F.col(c) for c in prefix_cols], F.col(S.ORDER_FILE), F.col(S.ORDER_ROW))

@@ -20,6 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from transferlens import schema as S
 from transferlens.functions import columns as C
 from transferlens.sinks.csv import remove_own
+from transferlens.sources.transfers import check_files
+from transferlens.streaming.ingest import ANY_AGE
 
 RATE_COLUMNS = ("day", "total_transfers", "total_technical_failures", "technical_failures_percentage")
 
@@ -44,12 +46,23 @@ def start_daily_rate(
     stream = (
         spark.readStream.schema(S.TRANSFER_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", ANY_AGE)
         .parquet(source_path)
     )
     counts = daily_counts(stream)
     written: list[str] = []
+    checked: set[str] = set()
+
+    def check_arrived() -> None:
+        # The stream reads under a fixed schema, which would fill a missing column with nulls.
+        arrived = {r.path for r in spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(source_path).select("path").collect()}
+        check_files(spark, sorted(arrived - checked))
+        checked.update(arrived)
+
+    check_arrived()
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        check_arrived()
         # The complete table has one row per request day: a few hundred rows.
         rates = batch.withColumn(
             "technical_failures_percentage", C.percentage("total_technical_failures", "total_transfers")

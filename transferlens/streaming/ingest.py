@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from transferlens.sources import daily_files as D
+from transferlens.sources import transfers as TR
 
 
 # The fixed schema of the binary file source; only ``path`` is selected, so
@@ -31,6 +32,10 @@ from transferlens.sources import daily_files as D
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+# A file is loaded however old its modification time is.
+ANY_AGE = "36500d"
+
+
 def new_files_stream(spark: SparkSession, store_root: str, cutoff_days: int, max_files_per_trigger: int = 100) -> DataFrame:
     """A stream of newly stored daily file paths for one cutoff."""
     watched = f"{store_root.rstrip('/')}/v11/cutoff-{cutoff_days}"
@@ -40,18 +45,21 @@ def new_files_stream(spark: SparkSession, store_root: str, cutoff_days: int, max
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*-transfers.parquet")
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", ANY_AGE)
         .load(watched)
         .select("path")
     )
 
 
-def load_batch(spark: SparkSession, paths: list[str], target_path: str, rejected_path: str, batch_id: int) -> None:
+def load_batch(spark: SparkSession, paths: list[str], cutoff_days: int, target_path: str, rejected_path: str, batch_id: int) -> None:
     """Load one batch of new files idempotently and record the rejected ones."""
     if not paths:
         return
-    checks = D.file_schema_problems(spark, paths).collect()
-    good = sorted(r.path for r in checks if r.problem is None)
-    bad = sorted((r.path, r.problem) for r in checks if r.problem is not None)
+    # Only the exact key is a day's file; a copy beside it would replace the day.
+    daily = [p for p in paths if D.is_daily_path(p, cutoff_days)]
+    problems = {p: "not the key of a daily file" for p in paths if p not in daily} | TR.file_schema_problems(spark, daily)
+    good = sorted(p for p, problem in problems.items() if problem is None)
+    bad = sorted((p, problem) for p, problem in problems.items() if problem is not None)
     if good:
         rows = D.read_daily_files(spark, good).select(*D.INGEST_COLUMNS)
         (
@@ -93,7 +101,7 @@ def start_ingest(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         # The batch is a list of file paths, bounded by max_files_per_trigger.
         paths = [r.path for r in batch.collect()]
-        load_batch(spark, paths, target_path, rejected_path, batch_id)
+        load_batch(spark, paths, cutoff_days, target_path, rejected_path, batch_id)
 
     writer = files.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint_path)
     if available_now:
