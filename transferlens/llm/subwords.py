@@ -92,7 +92,7 @@ class SubwordEncoder:
 
     def look_up(self, pieces: pa.Array, prefix: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces, each after ``prefix``, one after the other, and how many each has."""
-        pieces = pieces.dictionary_encode()
+        pieces = pieces if isinstance(pieces, pa.DictionaryArray) else pieces.dictionary_encode()
         if len(self.known) > REMEMBERED:
             self.forget()
         distinct = [prefix + p for p in pieces.dictionary.to_pylist()]
