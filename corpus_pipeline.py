@@ -35,8 +35,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first of documents with equal texts."""
-    return keep(docs, exact_duplicates(docs).filter("kept")).dropDuplicates(["doc_id"])
+    """Keep the first of documents with equal texts; of rows that repeat an id and its text, one stays."""
+    kept = keep(docs, exact_duplicates(docs).filter("kept"))
+    return kept.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"]).unionByName(kept.filter("doc_id IS NULL"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,9 +46,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Use documents as often as the target weights ask for; one that is used twice is there twice."""
-    copies = mix_to_weights(with_domain(docs), MIX_LEVELS, MIX_WEIGHTS).filter("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select(*docs.columns)
+    """Use documents as often as the target weights ask for; one that is used twice is there twice.
+
+    Rows without an id can't be named by the mix and are used once.
+    """
+    mix = mix_to_weights(with_domain(docs), MIX_LEVELS, MIX_WEIGHTS).filter("doc_id IS NOT NULL")
+    copies = mix.groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0")
+    used = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select(*docs.columns)
+    return used.unionByName(docs.filter("doc_id IS NULL"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
