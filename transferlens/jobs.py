@@ -19,6 +19,7 @@ from transferlens.functions import columns as C
 from transferlens.operators import aggregates as A
 from transferlens.operators import analytics as AN
 from transferlens.operators import conversations as CV
+from transferlens.operators import histories as H
 from transferlens.operators import identity as ID
 from transferlens.operators import ordering as O
 from transferlens.operators import quality as QL
@@ -392,6 +393,31 @@ def practice_identity_components(spark: SparkSession, data_dir: str) -> DataFram
     return ID.practice_identity_components(_transfers(spark, data_dir))
 
 
+def build_practice_directory(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Write one current entry per practice as a new table and return it.
+
+    ``table_path`` must not exist yet; by default the table lies in the scratch folder.
+    """
+    path = table_path or scratch_path(spark, "practice-directory")
+    H.practice_directory(_transfers(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def supplier_switch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Technical failure rates of practices before and after each move to another supplier."""
+    return H.supplier_switch_impact(_transfers(spark, data_dir))
+
+
+def practice_failure_streaks(spark: SparkSession, data_dir: str, minimum: int = 3) -> DataFrame:
+    """Unbroken streaks of technical failures at a requesting practice."""
+    return H.practice_failure_streaks(_transfers(spark, data_dir, with_order=True), minimum)
+
+
+def outcome_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, first delivered outcomes against the latest ones."""
+    return H.outcome_restatements(_transfers(spark, data_dir, with_order=True))
+
+
 def upsert_latest_transfer_state(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge the table's deliveries into the state table at ``table_path`` and return the state.
 
