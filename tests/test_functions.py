@@ -122,6 +122,20 @@ def test_parse_integer(spark, text, expected):
         ("2023-08-11", dt.datetime(2023, 8, 11)),
         ("2023-09-15T05:00:00", dt.datetime(2023, 9, 15, 5)),
         ("2023-09-15T05:00:00.123", dt.datetime(2023, 9, 15, 5, 0, 0, 123000)),
+        ("20230811", dt.datetime(2023, 8, 11)),
+        ("20230915T050007.5+0100", dt.datetime(2023, 9, 15, 5, 0, 7, 500000)),
+        ("2024-W01-1", dt.datetime(2024, 1, 1)),
+        ("2020W537T10", dt.datetime(2021, 1, 3, 10)),
+        ("2021-W53-1", None),
+        ("2021-W00-1", None),
+        ("2024-366", dt.datetime(2024, 12, 31)),
+        ("2023366", None),
+        ("2023-000", None),
+        ("2023-06", dt.datetime(2023, 6, 1)),
+        ("2023-12-31T24:00", dt.datetime(2024, 1, 1)),
+        ("2023-12-31T24:01", None),
+        ("2023-12-31T23:60", None),
+        ("", None),
         ("2023-02-30", None),
         ("not-a-date", None),
         (None, None),

@@ -14,11 +14,20 @@ import datetime as dt
 import json
 import sys
 
+from pyspark.sql import SparkSession
+
+from transferlens.functions.text import parse_iso_datetime
 from transferlens.session import build_session
 
 
-def _datetime(text: str) -> dt.datetime:
-    return dt.datetime.fromisoformat(text.replace("Z", "+00:00")).replace(tzinfo=None)
+def read_datetime(spark: SparkSession, text: str | None) -> dt.datetime | None:
+    """A date and time in any ISO 8601 form, by the rules that report requests follow."""
+    if text is None:
+        return None
+    value = spark.createDataFrame([(text,)], "text string").select(parse_iso_datetime("text")).first()[0]
+    if value is None:
+        raise ValueError(f"not an ISO 8601 date: {text!r}")
+    return value
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -31,8 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("--report", required=True)
     report.add_argument("--cutoff-days", type=int, required=True)
     report.add_argument("--build-tag", required=True)
-    report.add_argument("--start", type=_datetime)
-    report.add_argument("--end", type=_datetime)
+    report.add_argument("--start")
+    report.add_argument("--end")
     report.add_argument("--days", type=int)
     report.add_argument("--months", type=int)
     report.add_argument("--as-of", type=dt.date.fromisoformat)
@@ -41,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
 
     requests = commands.add_parser("requests", help="run every request of a request table")
     requests.add_argument("--requests", required=True, help="Parquet table of report requests")
-    requests.add_argument("--records", help="where to write the outcome records (Parquet)")
+    requests.add_argument("--records", help="table to which the outcome records are added (Parquet)")
 
     args = parser.parse_args(argv)
     spark = build_session()
@@ -50,8 +59,8 @@ def main(argv: list[str] | None = None) -> int:
 
         config = RunConfig(
             input_root=args.input_root, output_root=args.output_root, report_name=args.report,
-            cutoff_days=args.cutoff_days, build_tag=args.build_tag, start_datetime=args.start,
-            end_datetime=args.end, number_of_days=args.days, number_of_months=args.months,
+            cutoff_days=args.cutoff_days, build_tag=args.build_tag, start_datetime=read_datetime(spark, args.start),
+            end_datetime=read_datetime(spark, args.end), number_of_days=args.days, number_of_months=args.months,
             alert_enabled=args.alert_enabled, send_email_notification=not args.no_email,
         )
         result = run_report(spark, config, as_of=args.as_of)
@@ -61,7 +70,7 @@ def main(argv: list[str] | None = None) -> int:
 
     records = run_scheduled_report_requests(spark, spark.read.parquet(args.requests))
     if args.records:
-        records.write.mode("overwrite").parquet(args.records)
+        records.write.mode("append").parquet(args.records)
     failed = records.where("status = 'failed'").count()
     print(json.dumps({"requests": records.count(), "failed": failed}))
     return 1 if failed else 0

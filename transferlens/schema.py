@@ -87,7 +87,7 @@ TRANSFER_COLUMNS = tuple(f.name for f in TRANSFER_SCHEMA.fields)
 # are written as unsigned 64-bit integers by some producers, which Spark reads
 # as decimal(20,0); they are cast to bigint on read.
 ACCEPTED_STORED_TYPES: dict[str, tuple[T.DataType, ...]] = {
-    SLA_DURATION: (T.LongType(), T.DecimalType(20, 0), T.IntegerType()),
+    SLA_DURATION: (T.LongType(), T.DecimalType(20, 0), T.IntegerType(), T.ShortType(), T.ByteType()),
 }
 
 # Hidden columns that carry table order: the file a row came from and its
