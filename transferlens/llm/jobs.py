@@ -68,7 +68,7 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often to use each document so that half the corpus's tokens meet the target weights."""
+    """How often to use each document so that all are used and the mix meets the target weights."""
     return mix_to_weights(with_domain(read(spark, data_dir, "documents")), MIX_LEVELS, MIX_WEIGHTS)
 
 

@@ -43,30 +43,44 @@ def share_out(children: DataFrame, parent: Sequence[str]) -> DataFrame:
     )
 
 
-def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]], budget: float) -> DataFrame:
-    """Give each leaf (``levels``, tokens, capacity) its ``budget`` of tokens."""
-    above = None
-    for depth, level in enumerate(levels):
+def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]], budget: float | None) -> DataFrame:
+    """Give each leaf (``levels``, tokens, capacity) its ``budget`` of tokens.
+
+    Without a budget for the whole tree it is the smallest one at which every
+    leaf with weight gets all its tokens at least once.
+    """
+    # From the leaves up: what each node can use, and what it needs to use everything below it once.
+    tree = []
+    nodes = leaves.withColumn("once", F.col("tokens").cast("double"))
+    for depth in reversed(range(len(levels))):
         names = list(levels[: depth + 1])
-        given = weights.get(level, {})
+        siblings = Window.partitionBy(*names[:-1] or [F.lit(0)])
+        given = weights.get(levels[depth], {})
         weight = F.lit(1.0)
         if given:
             table = F.create_map(*[F.lit(x) for name, w in given.items() for x in (name, float(w))])
-            weight = F.coalesce(table[F.col(level)], F.lit(0.0))
-        nodes = leaves.groupBy(*names).agg(F.sum("capacity").alias("capacity")).withColumn("weight", weight).withColumn("child", F.col(level))
-        if above is None:
-            nodes = nodes.withColumn("budget", F.lit(float(budget)))
-        else:
-            nodes = nodes.join(above, names[:-1])
-        above = share_out(nodes.withColumn("capacity", F.when(F.col("weight") > 0, F.col("capacity")).otherwise(0.0)), names[:-1] or [F.lit(0)]).select(*names, "budget")
-    return leaves.join(above, list(levels))
+            weight = F.coalesce(table[F.col(levels[depth])], F.lit(0.0))
+        nodes = nodes.withColumn("weight", weight).withColumns({x: F.when(F.col("weight") > 0, F.col(x)).otherwise(0.0) for x in ("capacity", "once")})
+        tree.append((names, nodes))
+        # The sibling that needs most for its weight sets what all of them get.
+        level = F.coalesce(F.max(F.expr("once / nullif(weight, 0)")).over(siblings), F.lit(0.0))
+        nodes = nodes.withColumn("once", F.least("capacity", level * F.col("weight"))).groupBy(*names[:-1]).agg(F.sum("capacity").alias("capacity"), F.sum("once").alias("once"))
+    above = nodes.select((F.col("once") if budget is None else F.lit(float(budget))).alias("budget"))  # one row
+    for names, nodes in reversed(tree):
+        nodes = nodes.withColumn("child", F.col(names[-1])).withColumnRenamed("once", "least")
+        nodes = nodes.join(above, names[:-1]) if names[:-1] else nodes.crossJoin(F.broadcast(above))
+        shared = share_out(nodes, names[:-1] or [F.lit(0)])
+        above = shared.select(*names, "budget")
+    if budget is None:  # rounding in the sums must not cost a small leaf a document
+        shared = shared.withColumn("budget", F.when(F.col("budget") > 0, F.greatest("budget", "least")).otherwise(0.0))
+    return shared.select(*levels, "tokens", "budget")
 
 
 def mix_to_weights(
     documents: DataFrame,
     levels: Sequence[str],
     weights: Mapping[str, Mapping[str, float]],
-    share: float = 0.5,
+    share: float | None = None,
     max_epochs: int = 4,
     seed: int = 0,
 ) -> DataFrame:
@@ -75,8 +89,10 @@ def mix_to_weights(
     ``levels`` are columns from the root's children to the leaves (a null or
     missing name counts as ""); ``weights[level][name]`` is a name's weight
     among its siblings, 0 if it is not listed, and 1 for all names of a level
-    without weights.  The budget is ``share`` of the table's tokens (words),
-    and no leaf is used more than ``max_epochs`` times over.
+    without weights.  No leaf is used more than ``max_epochs`` times over.  The
+    budget is ``share`` of the table's tokens (words); without a share it is
+    the smallest at which every document of a leaf with weight is used, so
+    that the weights are met by repeating scarce leaves.
 
     Returns one row per input row: doc_id, the levels, n_tokens and copies
     (0: not in the mix).  Within a leaf the last pass takes documents in
@@ -89,10 +105,10 @@ def mix_to_weights(
     words = F.regexp_count(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
     names = [F.coalesce(F.col(x).cast("string"), F.lit("")).alias(x) for x in levels]
     rows = stage(documents.select("doc_id", *names, words.cast("long").alias("n_tokens")), "tokens")
-    total = rows.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
     leaves = rows.groupBy(*levels).agg(F.sum("n_tokens").alias("tokens"))
-    leaves = leaves.withColumn("capacity", F.col("tokens") * float(max_epochs))
-    budgets = leaf_budgets(leaves, levels, weights, share * total).select(
+    leaves = stage(leaves.withColumn("capacity", F.col("tokens") * float(max_epochs)), "leaves")
+    budget = None if share is None else share * leaves.agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
+    budgets = leaf_budgets(leaves, levels, weights, budget).select(
         F.struct(*levels).alias("leaf"),
         F.expr("if(tokens > 0, int(floor(budget / tokens + 1e-9)), 0)").alias("passes"),
         F.expr("if(tokens > 0, greatest(0D, budget - floor(budget / tokens + 1e-9) * tokens), 0D)").alias("rest"),
