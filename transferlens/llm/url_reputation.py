@@ -1,7 +1,8 @@
 """URL filtering by rules and by empirical-Bayes host reputation.
 
-Rules judge the urls they fit.  Their verdicts are the labelled outcomes from
-which every other url's host is judged: a host's share of blocked pages is
+Rules judge the urls they fit.  Every other url is judged by its host: the
+share of the host's pages that a rule blocks, where pages that no rule objects
+to count as clean.  That share is
 shrunk towards its registered domain, the domain towards its suffix and the
 suffix towards the whole table, each by a beta-binomial prior whose strength
 is estimated from how much the groups of that level differ.  A page without a
@@ -49,12 +50,12 @@ def prior_strength(groups: DataFrame, parent_rate: str) -> DataFrame:
     chance = F.sum(F.expr(f"{parent_rate} * (1 - {parent_rate})"))
     full = F.sum(F.expr(f"n * {parent_rate} * (1 - {parent_rate})"))
     alike = F.least(F.greatest((spread - chance) / F.nullif(full - chance, F.lit(0.0)), F.lit(0.01)), F.lit(0.5))
-    return groups.filter("n > 0").agg(F.coalesce((1 - alike) / alike, F.lit(1.0)).alias("strength"))
+    return groups.agg(F.coalesce((1 - alike) / alike, F.lit(1.0)).alias("strength"))
 
 
 def host_reputation(pages: DataFrame) -> DataFrame:
-    """Posterior (a, b) of each host's blocked share, from columns host, domain, suffix and verdict (null: unlabelled)."""
-    hosts = pages.groupBy(*LEVELS).agg(F.count("verdict").alias("n"), F.count_if(F.col("verdict") == "block").alias("blocked"))
+    """Posterior (a, b) of each host's blocked share, from columns host, domain, suffix and verdict (null: no rule, counts as clean)."""
+    hosts = pages.groupBy(*LEVELS).agg(F.count("*").alias("n"), F.count_if(F.col("verdict") == "block").alias("blocked"))
     total = hosts.agg(F.expr("(sum(blocked) + 0.5) / (sum(n) + 1)").alias("rate"), F.expr("sum(n) + 1D").alias("known"))
     parents = None
     for depth, level in enumerate(LEVELS):
