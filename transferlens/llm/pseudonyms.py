@@ -22,7 +22,7 @@ PATTERNS = {
     "date": r"(?:1[89]|20|21)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)",
     "social": r"\d{3}-\d{2}-\d{4}(?!\d)",
     "card": r"\d(?:[ -]?\d){12,18}(?!\d)",
-    "phone": r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\d)",
+    "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
 }
 FOUND = r"(?<![A-Za-z0-9._%+-])(?:" + "|".join(PATTERNS.values()) + ")"
 
@@ -33,7 +33,7 @@ def keyed(key: str, *parts: Column) -> Column:
     return F.conv(F.substring(F.sha2(F.concat_ws("|", secret, *(p.cast("string") for p in parts), secret), 256), 1, 15), 16, 10).cast("long")
 
 
-def feistel(key: str, kind: str, left: Column, right: Column, lefts: int, rights: int) -> Column:
+def feistel(key: str, kind: str, left: Column, right: Column, lefts: int | Column, rights: int | Column) -> Column:
     """Permute the pairs of ``left`` below ``lefts`` and ``right`` below ``rights``."""
     return F.aggregate(
         F.sequence(F.lit(1), F.lit(ROUNDS)),
@@ -144,11 +144,24 @@ def pseudonym(key: str, value: Column) -> Column:
         F.array(bodies), lambda body: refill(value, F.concat(body, ((10 - luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10).cast("string")))
     )[0]
 
-    # Area and exchange run from 200 to 999; a leading country code stays.
+    # Area and exchange of a valid number run from 200 to 999.  Those below 200 are replaced too, by others below
+    # 200, so that valid numbers stay valid and no two numbers meet.  A leading country code stays.
     ten = F.right(digits, F.lit(10))
+    area, exchange = F.substring(ten, 1, 3).cast("int"), F.substring(ten, 4, 3).cast("int")
+    least = lambda part: F.when(part < 200, 0).otherwise(200)
+    count = lambda part: F.when(part < 200, 200).otherwise(800)
+    line = (exchange - least(exchange)) * 10000 + F.substring(ten, 7, 4).cast("int")
     numbers = F.transform(
-        F.array(feistel(key, "phone", F.substring(ten, 1, 3).cast("int") - 200, (F.substring(ten, 4, 3).cast("int") - 200) * 10000 + F.substring(ten, 7, 4).cast("int"), 800, 8000000)),
-        lambda p: refill(value, F.concat(F.when(F.length(digits) == 11, "1").otherwise(""), padded(p.l + 200, 3), padded(F.floor(p.r / 10000) + 200, 3), padded(p.r % 10000, 4))),
+        F.array(feistel(key, "phone", area - least(area), line, count(area), count(exchange) * 10000)),
+        lambda p: refill(
+            value,
+            F.concat(
+                F.when(F.length(digits) == 11, "1").otherwise(""),
+                padded(p.l + least(area), 3),
+                padded(F.floor(p.r / 10000) + least(exchange), 3),
+                padded(p.r % 10000, 4),
+            ),
+        ),
     )[0]
 
     return (
