@@ -59,12 +59,15 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str,
         weight = F.lit(1.0)
         if given:
             table = F.create_map(*[F.lit(x) for name, w in given.items() for x in (name, float(w))])
-            weight = F.coalesce(table[F.col(levels[depth])], F.lit(0.0))
-        nodes = nodes.withColumn("weight", weight).withColumns({x: F.when(F.col("weight") > 0, F.col(x)).otherwise(0.0) for x in ("capacity", "once")})
+            listed = table[F.col(levels[depth])]
+            # Weight for each token of the listed siblings; the others get as much for theirs.
+            rate = F.sum(F.when(listed > 0, listed)).over(siblings) / F.nullif(F.sum(F.when(listed > 0, F.col("tokens"))).over(siblings), F.lit(0))
+            weight = F.coalesce(listed, F.col("tokens") * F.coalesce(rate, F.lit(1.0)))
+        nodes = nodes.withColumn("weight", weight).withColumns({x: F.when(F.col("weight") > 0, F.col(x)).otherwise(0.0) for x in ("tokens", "capacity", "once")})
         tree.append((names, nodes))
         # The sibling that needs most for its weight sets what all of them get.
         level = F.coalesce(F.max(F.expr("once / nullif(weight, 0)")).over(siblings), F.lit(0.0))
-        nodes = nodes.withColumn("once", F.least("capacity", level * F.col("weight"))).groupBy(*names[:-1]).agg(F.sum("capacity").alias("capacity"), F.sum("once").alias("once"))
+        nodes = nodes.withColumn("once", F.least("capacity", level * F.col("weight"))).groupBy(*names[:-1]).agg(*(F.sum(x).alias(x) for x in ("tokens", "capacity", "once")))
     above = nodes.select((F.col("once") if budget is None else F.lit(float(budget))).alias("budget"))  # one row
     for names, nodes in reversed(tree):
         nodes = nodes.withColumn("child", F.col(names[-1])).withColumnRenamed("once", "least")
@@ -88,8 +91,9 @@ def mix_to_weights(
 
     ``levels`` are columns from the root's children to the leaves (a null or
     missing name counts as ""); ``weights[level][name]`` is a name's weight
-    among its siblings, 0 if it is not listed, and 1 for all names of a level
-    without weights.  No leaf is used more than ``max_epochs`` times over.  The
+    among its siblings, and 1 for all names of a level without weights.  A name
+    that is not listed gets the weight that its listed siblings have for as
+    many tokens; only a weight of 0 leaves a name out.  No leaf is used more than ``max_epochs`` times over.  The
     budget is ``share`` of the table's tokens (words); without a share it is
     the smallest at which every document of a leaf with weight is used, so
     that the weights are met by repeating scarce leaves.
