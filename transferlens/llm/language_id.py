@@ -85,12 +85,12 @@ def fit(vectors: np.ndarray, truth: np.ndarray, languages: int) -> np.ndarray:
     return weights * 8
 
 
-def fit_temperature(scores: np.ndarray, truth: np.ndarray) -> float:
-    """The temperature under which the true languages are likeliest."""
+def fit_temperature(scores: np.ndarray, truth: np.ndarray, stands_for: np.ndarray) -> float:
+    """The temperature under which the true languages are likeliest, each row counting as the rows it stands for."""
     if not len(truth):
         return 1.0
     grid = np.geomspace(0.05, 10, 60)
-    return float(min(grid, key=lambda t: -np.log(np.maximum(softmax(scores / t)[np.arange(len(truth)), truth], 1e-12)).sum()))
+    return float(min(grid, key=lambda t: -np.log(np.maximum(softmax(scores / t)[np.arange(len(truth)), truth], 1e-12)) @ stands_for))
 
 
 def train(documents: DataFrame) -> Model:
@@ -115,7 +115,7 @@ def train(documents: DataFrame) -> Model:
             for texts in text_slices(batch.column("text"), 1 << 20):
                 vectors = weigh(count_grams(texts), idf).astype(np.float16)
                 rows = batch.slice(texts.first, len(vectors))
-                yield pa.record_batch({"lang": rows.column("lang"), "vector": pa.array([v.tobytes() for v in vectors], pa.binary())})
+                yield pa.record_batch({"lang": rows.column("lang"), "stands_for": rows.column("stands_for"), "vector": pa.array([v.tobytes() for v in vectors], pa.binary())})
 
     def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
@@ -126,13 +126,15 @@ def train(documents: DataFrame) -> Model:
         truth = np.searchsorted(languages, table.column("lang").to_pylist())
         vectors = np.frombuffer(b"".join(table.column("vector").to_pylist()), np.float16).reshape(-1, FEATURES).astype(np.float32)
         order = np.random.default_rng(1).permutation(len(truth))
-        held = order[: len(order) // 5]
-        fitted = order[len(order) // 5 :]
+        held, fitted = np.split(order, [len(order) // 5])
+        scarce = ~np.isin(truth[held], truth[fitted])  # languages that would otherwise not be learned
+        held, fitted = held[~scarce], np.concatenate([fitted, held[scarce]])
         weights = fit(vectors[fitted], truth[fitted], len(languages))
-        temperature = fit_temperature(vectors[held] @ weights, truth[held])
+        temperature = fit_temperature(vectors[held] @ weights, truth[held], table.column("stands_for").to_numpy()[held])
         yield pa.record_batch({"languages": [languages], "weights": [weights.ravel()], "temperature": [temperature]})
 
-    sample = bounded_sample(documents, "doc_id", SAMPLE).select("text", "lang").mapInArrow(count_sample, "lang string, vector binary")
+    sample = bounded_sample(documents, "doc_id", SAMPLE, "lang").select("text", "lang", "stands_for")
+    sample = sample.mapInArrow(count_sample, "lang string, stands_for double, vector binary")
     fitted = sample.coalesce(1).mapInArrow(fit_sample, "languages array<string>, weights array<double>, temperature double").collect()
     if not fitted:
         return Model([], idf, np.zeros((FEATURES, 0)), 1.0)

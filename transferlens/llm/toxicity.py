@@ -125,8 +125,8 @@ def tag_words(codes: np.ndarray, names: list[np.ndarray], count: int, toxic: np.
     return marked[codes] & toxic
 
 
-def fit(texts: list[Texts], toxic: np.ndarray) -> Model:
-    """Fit the field and the score's curve on labelled documents."""
+def fit(texts: list[Texts], toxic: np.ndarray, stands_for: np.ndarray) -> Model:
+    """Fit the field and the score's curve on labelled documents; in the curve each counts as the documents it stands for."""
     pieces, starts = [], [np.zeros(1, np.int64)]
     for part in texts:
         words = find_words(part)
@@ -183,10 +183,11 @@ def fit(texts: list[Texts], toxic: np.ndarray) -> Model:
     log_z = np.concatenate([forward_backward(emission[i : i + 20000], moves)[0] for i in range(0, len(first), 20000)])
     evidence = strongest(log_z, document, len(toxic))
     slope, offset = 1.0, 0.0
+    counted = stands_for / stands_for.mean()
     for _ in range(50):  # Newton steps for the logistic curve, with a weak pull towards the field's own odds
         p = 1 / (1 + np.exp(-np.clip(slope * evidence + offset, -30, 30)))
-        gradient = np.array([((toxic - p) * evidence).sum() - (slope - 1), (toxic - p).sum() - offset * 0.1])
-        w = p * (1 - p)
+        gradient = np.array([(counted * (toxic - p) * evidence).sum() - (slope - 1), (counted * (toxic - p)).sum() - offset * 0.1])
+        w = counted * p * (1 - p)
         curve = np.array([[(w * evidence**2).sum() + 1, (w * evidence).sum()], [(w * evidence).sum(), w.sum() + 0.1]])
         change = np.clip(np.linalg.solve(curve, gradient), -1, 1)
         slope, offset = slope + change[0], offset + change[1]
@@ -196,14 +197,15 @@ def fit(texts: list[Texts], toxic: np.ndarray) -> Model:
 def train(documents: DataFrame, labels: DataFrame) -> Model:
     """Fit the model on a bounded sample of the labelled documents (columns doc_id and toxic)."""
     known = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
-    sample = documents.join(F.broadcast(bounded_sample(known, "doc_id", SAMPLE)), "doc_id").select("text", "toxic")  # at most about SAMPLE ids
+    sample = documents.join(F.broadcast(bounded_sample(known, "doc_id", SAMPLE, "toxic")), "doc_id")  # at most about 2 * SAMPLE ids
+    sample = sample.select("text", "toxic", "stands_for")
 
     def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = list(batches)
         if not sum(len(x) for x in rows):
             return
         table = pa.Table.from_batches(rows).sort_by([("text", "ascending"), ("toxic", "ascending")]).combine_chunks()
-        model = fit(list(text_slices(table.column("text").chunk(0), lower=True)), table.column("toxic").to_numpy())
+        model = fit(list(text_slices(table.column("text").chunk(0), lower=True)), table.column("toxic").to_numpy(), table.column("stands_for").to_numpy())
         yield pa.record_batch({"features": [model.features], "numbers": [[*model.moves, model.slope, model.offset, *model.weights]]})
 
     fitted = sample.coalesce(1).mapInArrow(fit_sample, "features array<string>, numbers array<double>").collect()  # one row
