@@ -135,7 +135,7 @@ def train(documents: DataFrame) -> Model:
 
     sample = bounded_sample(documents, "doc_id", SAMPLE, "lang").select("text", "lang", "stands_for")
     sample = sample.mapInArrow(count_sample, "lang string, stands_for double, vector binary")
-    fitted = sample.coalesce(1).mapInArrow(fit_sample, "languages array<string>, weights array<double>, temperature double").collect()
+    fitted = sample.repartition(1).mapInArrow(fit_sample, "languages array<string>, weights array<double>, temperature double").collect()
     if not fitted:
         return Model([], idf, np.zeros((FEATURES, 0)), 1.0)
     (row,) = fitted

@@ -208,7 +208,7 @@ def train(documents: DataFrame, labels: DataFrame) -> Model:
         model = fit(list(text_slices(table.column("text").chunk(0), lower=True)), table.column("toxic").to_numpy(), table.column("stands_for").to_numpy())
         yield pa.record_batch({"features": [model.features], "numbers": [[*model.moves, model.slope, model.offset, *model.weights]]})
 
-    fitted = sample.coalesce(1).mapInArrow(fit_sample, "features array<string>, numbers array<double>").collect()  # one row
+    fitted = sample.repartition(1).mapInArrow(fit_sample, "features array<string>, numbers array<double>").collect()  # one row
     if not fitted:
         return Model([], np.array([-9.0]), np.zeros(3), 0.0, 0.0)
     numbers = np.array(fitted[0].numbers)
