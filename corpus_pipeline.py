@@ -20,40 +20,59 @@ from transferlens.llm.staging import stage
 from transferlens.llm.toxicity import score_toxicity
 
 
-def keep(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``decided``, with their own columns.
+KEY = "row_key"
 
-    A row with a null doc_id can't be named by a decision and stays.
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for every row, written so that it stays the same.
+
+    Ids can be missing or repeated, so operators get the key in their place.
     """
-    named = docs.filter("doc_id IS NOT NULL").join(decided.select("doc_id"), "doc_id", "left_semi")
-    return named.select(*docs.columns).unionByName(docs.filter("doc_id IS NULL"))
+    return stage(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
+
+
+def by_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("doc_id", F.col(KEY))
+
+
+def keep(rows: DataFrame, decided: DataFrame) -> DataFrame:
+    """The rows whose key is a ``doc_id`` of ``decided``, without the key."""
+    return rows.join(decided.select(F.col("doc_id").alias(KEY)), KEY, "left_semi").drop(KEY)
+
+
+def keep_first(rows: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """Of each ``group`` of keys the row with the smallest doc_id; one without an id only if none has one."""
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY)
+    members = rows.select("doc_id", KEY).join(groups.select(F.col("doc_id").alias(KEY), F.col(group).alias("group")), KEY)
+    return keep(rows, members.groupBy("group").agg(F.min(order).alias("first")).select(F.col(f"first.{KEY}").alias("doc_id")))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that the toxicity model, trained on the labels, rejects."""
-    return keep(docs, score_toxicity(docs, read(spark, data_dir, "labels")).filter("predicted = 0"))
+    rows = keyed(docs)
+    labels = read(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labels = rows.select("doc_id", KEY).join(labels, "doc_id").select(F.col(KEY).alias("doc_id"), "toxic")
+    return keep(rows, score_toxicity(by_key(rows), labels).filter("predicted = 0"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first of documents with equal texts; of rows that repeat an id and its text, one stays."""
-    kept = keep(docs, exact_duplicates(docs).filter("kept"))
-    return kept.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"]).unionByName(kept.filter("doc_id IS NULL"))
+    """Keep the first of documents with equal texts."""
+    rows = keyed(docs)
+    return keep_first(rows, exact_duplicates(by_key(rows)), "keep_id")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
-    return keep(docs, near_duplicate_groups(docs).filter("kept"))
+    rows = keyed(docs)
+    return keep_first(rows, near_duplicate_groups(by_key(rows)), "component_id")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Use documents as often as the target weights ask for; one that is used twice is there twice.
-
-    Rows without an id can't be named by the mix and are used once.
-    """
-    mix = mix_to_weights(with_domain(docs), MIX_LEVELS, MIX_WEIGHTS).filter("doc_id IS NOT NULL")
-    copies = mix.groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0")
-    used = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select(*docs.columns)
-    return used.unionByName(docs.filter("doc_id IS NULL"))
+    """Use documents as often as the target weights ask for; one that is used twice is there twice."""
+    rows = keyed(docs)
+    mix = mix_to_weights(with_domain(by_key(rows)), MIX_LEVELS, MIX_WEIGHTS).filter("copies > 0")
+    used = rows.join(mix.select(F.col("doc_id").alias(KEY), "copies"), KEY)
+    return used.withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

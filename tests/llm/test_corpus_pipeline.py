@@ -22,3 +22,20 @@ def test_stages_drop_what_they_reject_and_keep_the_rest(spark, tmp_path):
     assert docs.filter("doc_id IS NULL").count() == 1
     mixed = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
     assert mixed.columns == docs.columns and 0 < mixed.count() <= docs.count()
+
+
+def test_rows_without_an_id_or_with_a_shared_one_are_judged_by_their_own_text(spark, tmp_path):
+    rng = random.Random(4)
+    words = ["w%d" % i for i in range(300)]
+    text = lambda *more: " ".join([*rng.choices(words, k=30), *more, *rng.choices(words, k=30)])
+    clean = [(i, text()) for i in range(200)] + [(8, text()), (None, text())]
+    toxic = [(200 + i, text("vile" + "abc"[i % 3])) for i in range(60)] + [(None, text("vilea")), (7, text("vileb"))]
+    near = " ".join([*clean[200][1].split()[:-1], "other"])
+    copies = [(None, clean[5][1]), (None, clean[201][1]), (400, near)]
+    docs = spark.createDataFrame([(*row, "en", "src1", 0) for row in clean + toxic + copies], "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame([(i, int(i >= 200)) for i in range(260)], "doc_id long, toxic int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, str(tmp_path))
+    order = lambda row: (row[0] is None, row)
+    assert sorted(((r.doc_id, r.text) for r in docs.collect()), key=order) == sorted(clean, key=order)
