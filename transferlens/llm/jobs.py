@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transferlens.llm.clustering import cluster_vectors
 from transferlens.llm.embedding_dedup import similar_embeddings
 from transferlens.llm.exact_dedup import exact_duplicates
 from transferlens.llm.language_id import identify_languages
@@ -17,6 +18,7 @@ from transferlens.llm.mixing import mix_to_weights
 from transferlens.llm.near_dedup import near_duplicate_groups
 from transferlens.llm.packing import pack_documents
 from transferlens.llm.pseudonyms import pseudonymise
+from transferlens.llm.quality import score_quality
 from transferlens.llm.toxicity import score_toxicity
 from transferlens.llm.url_reputation import judge_urls
 
@@ -90,3 +92,13 @@ def find_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model and word-frequency scores of every document, learned from nine tenths of them."""
     return score_texts(read(spark, data_dir, "documents"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings clustered around eight centroids."""
+    return cluster_vectors(read(spark, data_dir, "embeddings"))
+
+
+def score_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from four fifths of the labels."""
+    return score_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
