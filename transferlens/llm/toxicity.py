@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from transferlens.llm.samples import bounded_sample, fold
 from transferlens.llm.text_arrays import Texts, Words, find_words, text_slices, word_array
@@ -227,24 +228,22 @@ def toxic_spans(texts: Texts, words: Words, chance: np.ndarray, limit: float) ->
     return out
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, limit: float = 0.3, folds: int = 4, held_out: int = 2) -> DataFrame:
-    """Score every text for toxicity and point out the toxic words.
+TOXICITY = "score double, predicted int, spans array<struct<start: int, end: int>>"
 
-    Learns only from labels (doc_id, toxic 0 or 1) of documents whose fold is
-    not ``held_out``.  Returns one row per input row: doc_id, held_out, score
-    (0 to 1), predicted (1 if score >= ``limit``) and spans, the character
-    offsets of words that are toxic with a chance of at least one half.  Null and
-    empty texts get the score of a text without toxic words.  Without labels
-    of both kinds every text gets the same score.  Repeated rows are scored
-    each, repeated labels count as toxic if one does, an empty table gives an
-    empty result and other columns are ignored.
+
+def with_toxicity(documents: DataFrame, labels: DataFrame, column: str, limit: float = 0.3) -> DataFrame:
+    """Add ``column``, a struct of score, predicted and spans (see :func:`score_toxicity`), to rows with a ``text``.
+
+    The rows' own columns pass through, so that they can be filtered without a
+    join.  Learns from all ``labels`` (doc_id, toxic 0 or 1).
     """
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    model = train(rows, labels.select(F.col("doc_id").cast("long"), "toxic").filter(fold("doc_id", folds) != held_out))
+    named = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    model = train(named, labels.select(F.col("doc_id").cast("long"), "toxic"))
+    at = documents.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_slices(batch.column("text"), lower=True):
+            for texts in text_slices(batch.column(at), lower=True):
                 words = find_words(texts)
                 first, length, document = segments(words.starts)
                 evidence, chance = np.full(len(texts.starts) - 1, np.log(1e-9)), np.zeros(len(words.begin))
@@ -255,16 +254,26 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, limit: float = 0.3,
                     evidence = strongest(log_z, document, len(evidence))
                     chance = inside[np.arange(SEGMENT) < length[:, None]]
                 scores = 1 / (1 + np.exp(-np.clip(model.slope * evidence + model.offset, -30, 30)))
+                spans = pa.array(toxic_spans(texts, words, chance, 0.5), pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+                found = pa.StructArray.from_arrays([pa.array(scores), pa.array((scores >= limit).astype(np.int32)), spans], ["score", "predicted", "spans"])
                 part = batch.slice(texts.first, len(scores))
-                yield pa.record_batch(
-                    {
-                        "doc_id": part.column("doc_id"),
-                        "held_out": part.column("held_out"),
-                        "score": scores,
-                        "predicted": (scores >= limit).astype(np.int32),
-                        "spans": pa.array(toxic_spans(texts, words, chance, 0.5), pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                    }
-                )
-
-    scored = rows.select("doc_id", "text", (fold("doc_id", folds) == held_out).alias("held_out"))
-    return scored.mapInArrow(score, "doc_id long, held_out boolean, score double, predicted int, spans array<struct<start: int, end: int>>")
+                yield pa.RecordBatch.from_arrays([*part.columns, found], names=[*part.schema.names, column])
+
+    return documents.mapInArrow(score, StructType([*documents.schema.fields, StructField(column, StructType.fromDDL(TOXICITY))]))
+
+
+def score_toxicity(documents: DataFrame, labels: DataFrame, limit: float = 0.3, folds: int = 4, held_out: int = 2) -> DataFrame:
+    """Score every text for toxicity and point out the toxic words.
+
+    Learns only from labels (doc_id, toxic 0 or 1) of documents whose fold is
+    not ``held_out``.  Returns one row per input row: doc_id, held_out, score
+    (0 to 1), predicted (1 if score >= ``limit``) and spans, the character
+    offsets of words that are toxic with a chance of at least one half.  Null and
+    empty texts get the score of a text without toxic words.  Without labels
+    of both kinds every text gets the same score.  Repeated rows are scored
+    each, repeated labels count as toxic if one does, an empty table gives an
+    empty result and other columns are ignored.
+    """
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    scored = with_toxicity(rows, labels.filter(fold("doc_id", folds) != held_out), "toxicity", limit)
+    return scored.select("doc_id", (fold("doc_id", folds) == held_out).alias("held_out"), "toxicity.*")
