@@ -4,6 +4,13 @@ Each stage takes (spark, docs, data_dir), works on all documents that the
 stage before it kept, and returns a DataFrame.  :func:`run` writes each
 stage's result as Parquet in the shared scratch folder and reads it back as
 the next one's documents.
+
+Texts stay where they are: a stage finds the keys of the documents to leave
+out, and only those keys travel.  Null and empty texts are clean, copies of
+one another as exact copies, near copies of nothing, and packed as an end mark
+each.  Documents without an id, or with one that others have too, are judged by
+their own text.  Extra columns pass through all stages but the last, whatever
+their names.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -16,63 +23,63 @@ from transferlens.llm.jobs import MIX_LEVELS, MIX_WEIGHTS, read, with_domain
 from transferlens.llm.mixing import mix_to_weights
 from transferlens.llm.near_dedup import near_duplicate_groups
 from transferlens.llm.packing import pack_documents
-from transferlens.llm.staging import stage
-from transferlens.llm.toxicity import score_toxicity
+from transferlens.llm.staging import discard, select_keys, stage, stage_result
+from transferlens.llm.toxicity import with_toxicity
 
 
-KEY = "row_key"
+def free_name(name: str, docs: DataFrame) -> str:
+    """``name``, or the first of name_, name__, ... that is no column of ``docs`` (case is ignored, as in SQL)."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key of its own for every row, written so that it stays the same.
+def keyed(docs: DataFrame, key: str) -> DataFrame:
+    """``docs`` with a column ``key`` that no two rows share.
 
-    Ids can be missing or repeated, so operators get the key in their place.
+    That is doc_id, if every row has one of its own.  Otherwise rows are
+    numbered, and written so that they keep their numbers.
     """
-    return stage(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
-
-
-def by_key(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("doc_id", F.col(KEY))
-
-
-def keep(rows: DataFrame, decided: DataFrame) -> DataFrame:
-    """The rows whose key is a ``doc_id`` of ``decided``, without the key."""
-    return rows.join(decided.select(F.col("doc_id").alias(KEY)), KEY, "left_semi").drop(KEY)
+    if docs.groupBy("doc_id").count().filter("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.withColumn(key, F.col("doc_id").cast("long"))
+    return stage(docs.withColumn(key, F.monotonically_increasing_id()), "keyed")
 
 
-def keep_first(rows: DataFrame, groups: DataFrame, group: str) -> DataFrame:
-    """Of each ``group`` of keys the row with the smallest doc_id; one without an id only if none has one."""
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY)
-    members = rows.select("doc_id", KEY).join(groups.select(F.col("doc_id").alias(KEY), F.col(group).alias("group")), KEY)
-    return keep(rows, members.groupBy("group").agg(F.min(order).alias("first")).select(F.col(f"first.{KEY}").alias("doc_id")))
+def texts_by(rows: DataFrame, key: str) -> DataFrame:
+    return rows.select(F.col(key).alias("doc_id"), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that the toxicity model, trained on the labels, rejects."""
-    rows = keyed(docs)
-    labels = read(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labels = rows.select("doc_id", KEY).join(labels, "doc_id").select(F.col(KEY).alias("doc_id"), "toxic")
-    return keep(rows, score_toxicity(by_key(rows), labels).filter("predicted = 0"))
+    found = free_name("toxicity", docs)
+    return with_toxicity(docs, read(spark, data_dir, "labels"), found).filter(F.col(f"{found}.predicted") == 0).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first of documents with equal texts."""
-    rows = keyed(docs)
-    return keep_first(rows, exact_duplicates(by_key(rows)), "keep_id")
+    """Of documents with equal texts keep the one with the smallest doc_id, or the first row where ids are missing or shared."""
+    key = free_name("row_key", docs)
+    rows = keyed(docs, key)
+    copies = stage_result(lambda: exact_duplicates(texts_by(rows, key)).filter("NOT kept").select(F.col("doc_id").alias(key)), "copies")
+    return select_keys(rows, copies, key, "left_anti").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles."""
-    rows = keyed(docs)
-    return keep_first(rows, near_duplicate_groups(by_key(rows)), "component_id")
+    """Keep one document of each group that shares 80 % of its five-word shingles, chosen as among exact copies."""
+    key = free_name("row_key", docs)
+    rows = keyed(docs, key)
+    copies = stage_result(lambda: near_duplicate_groups(texts_by(rows, key)).filter("NOT kept").select(F.col("doc_id").alias(key)), "copies")
+    return select_keys(rows, copies, key, "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Use documents as often as the target weights ask for; one that is used twice is there twice."""
-    rows = keyed(docs)
-    mix = mix_to_weights(with_domain(by_key(rows)), MIX_LEVELS, MIX_WEIGHTS).filter("copies > 0")
-    used = rows.join(mix.select(F.col("doc_id").alias(KEY), "copies"), KEY)
-    return used.withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select(*docs.columns)
+    key, times = free_name("row_key", docs), free_name("times_used", docs)
+    rows = keyed(docs, key)
+    named = with_domain(rows.select(F.col(key).alias("doc_id"), "text", "lang", "source"))
+    chosen = lambda: mix_to_weights(named, MIX_LEVELS, MIX_WEIGHTS).filter("copies > 0").select(F.col("doc_id").alias(key), F.col("copies").alias(times))
+    used = stage_result(chosen, "mix")
+    return rows.join(used, key).withColumn(times, F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -92,6 +99,8 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``data_dir``."""
     docs = read(spark, data_dir, "documents")
-    for _, step in STAGES[:-1]:
-        docs = stage(step(spark, docs, data_dir), "documents")
+    for number, (_, step) in enumerate(STAGES[:-1]):
+        before, docs = docs, stage_result(lambda step=step, docs=docs: step(spark, docs, data_dir), "documents")
+        if number:
+            discard(before)
     return STAGES[-1][1](spark, docs, data_dir)
