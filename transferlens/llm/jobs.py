@@ -22,10 +22,11 @@ from transferlens.llm.quality import score_quality
 from transferlens.llm.toxicity import score_toxicity
 from transferlens.llm.url_reputation import judge_urls
 
-# The mix of the corpus: half from the broad crawl, half from the smaller collections.
+# The mix of the corpus.  No document is used more than four times over, so a small domain can't be given a large
+# weight; the result says for each document which share its leaf was meant to have and which it got.
 MIX_LEVELS = ("domain", "lang", "source")
 MIX_WEIGHTS = {
-    "domain": {"crawl": 0.5, "collections": 0.5},
+    "domain": {"crawl": 0.15, "collections": 0.85},
     "lang": {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15},
 }
 CRAWL_SOURCES = ("src0",)
@@ -70,7 +71,7 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often to use each document so that all are used and the mix meets the target weights."""
+    """How often to use each document so that all are used and the mix comes as near to the target weights as four uses allow."""
     return mix_to_weights(with_domain(read(spark, data_dir, "documents")), MIX_LEVELS, MIX_WEIGHTS)
 
 

@@ -1,6 +1,6 @@
 """Language identification: sparse multinomial logistic regression on TF-IDF character n-grams.
 
-N-grams of one to three letters are hashed from the text's bytes.  Their
+N-grams of one to three characters are hashed.  Their
 document frequencies come from every training document; the weights are
 fitted on a bounded sample by follow-the-regularised-leader with elastic-net
 penalties, which leaves most of them at zero, and a temperature fitted on the
@@ -21,7 +21,7 @@ from transferlens.llm.samples import bounded_sample, fold
 from transferlens.llm.text_arrays import Texts, text_slices
 
 FEATURES = 1 << 12
-SAMPLE = 6000  # documents the weights and the temperature are fitted on
+SAMPLE = 6000  # documents the weights and the temperature are fitted on, unless the caller says otherwise
 PASSES = 3
 STEP, SMOOTH = 0.5, 1.0
 LASSO, RIDGE = 0.02, 0.01
@@ -34,23 +34,40 @@ class Model(NamedTuple):
     temperature: float
 
 
-def count_grams(texts: Texts) -> np.ndarray:
-    """Counts (documents x FEATURES) of hashed runs of one to three bytes, letters lower-cased and other ASCII as spaces."""
+def characters(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each character, letters in lower case and other ASCII as spaces, and where each document's begin."""
     raw = texts.data
-    low = raw | 32
-    data = np.where(raw >= 128, raw, np.where((low >= 97) & (low <= 122), low, 32)).astype(np.uint32)
-    count = len(texts.starts) - 1
-    size = np.diff(texts.starts)
+    lead = np.flatnonzero((raw & 0xC0) != 0x80)
+    width = np.diff(np.append(lead, len(raw)))
+    value = raw[lead].astype(np.uint32)
+    low = value | 32
+    value = np.where(value >= 128, value, np.where((low >= 97) & (low <= 122), low, 32))
+    for k in (1, 2, 3):
+        more = np.flatnonzero(width > k)
+        value[more] = value[more] * 64 + (raw[lead[more] + k] & 63)
+    accented = np.uint32(0xC3 * 64)  # its first 31 characters are the capitals of those 32 later
+    return value + np.where((value >= accented) & (value <= accented + 30), np.uint32(32), np.uint32(0)), np.searchsorted(lead, texts.starts)
+
+
+def count_grams(texts: Texts) -> np.ndarray:
+    """Counts (documents x FEATURES) of hashed runs of one to three characters of the same document."""
+    data, starts = characters(texts)
+    count = len(starts) - 1
+    size = np.diff(starts)
     base = np.repeat(np.arange(count, dtype=np.int64) * FEATURES, size)
     total = np.zeros(count * FEATURES, np.int64)
-    grams = data + 1
+    grams = data + np.uint32(1)
     for width in (1, 2, 3):
         if width > 1:
             grams = grams[:-1] * np.uint32(0x01000193) + data[width - 1 :]
         if not len(grams):
             break
-        place = ((grams * np.uint32(0x9E3779B1)) >> np.uint32(20)).astype(np.int64)
-        total += np.bincount(base[: len(place)] + place, minlength=len(total))
+        place = base[: len(grams)] + ((grams * np.uint32(0x9E3779B1)) >> np.uint32(20))
+        inside = np.ones(len(grams), bool)  # but for runs that go on in the next document
+        for back in range(1, width):
+            over = starts[1:-1] - back
+            inside[over[(over >= 0) & (over < len(grams))]] = False
+        total += np.bincount(place[inside], minlength=len(total))
     return total.reshape(count, FEATURES)
 
 
@@ -93,7 +110,7 @@ def fit_temperature(scores: np.ndarray, truth: np.ndarray, stands_for: np.ndarra
     return float(min(grid, key=lambda t: -np.log(np.maximum(softmax(scores / t)[np.arange(len(truth)), truth], 1e-12)) @ stands_for))
 
 
-def train(documents: DataFrame) -> Model:
+def train(documents: DataFrame, sample_size: int) -> Model:
     """Fit the model on rows (doc_id, text, lang) whose language is known."""
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +150,7 @@ def train(documents: DataFrame) -> Model:
         temperature = fit_temperature(vectors[held] @ weights, truth[held], table.column("stands_for").to_numpy()[held])
         yield pa.record_batch({"languages": [languages], "weights": [weights.ravel()], "temperature": [temperature]})
 
-    sample = bounded_sample(documents, "doc_id", SAMPLE, "lang").select("text", "lang", "stands_for")
+    sample = bounded_sample(documents, "doc_id", sample_size, "lang").select("text", "lang", "stands_for")
     sample = sample.mapInArrow(count_sample, "lang string, stands_for double, vector binary")
     fitted = sample.repartition(1).mapInArrow(fit_sample, "languages array<string>, weights array<double>, temperature double").collect()
     if not fitted:
@@ -142,11 +159,12 @@ def train(documents: DataFrame) -> Model:
     return Model(row.languages, idf, np.array(row.weights).reshape(FEATURES, -1), row.temperature)
 
 
-def identify_languages(documents: DataFrame, folds: int = 4, held_out: int = 2) -> DataFrame:
+def identify_languages(documents: DataFrame, folds: int = 4, held_out: int = 2, sample_size: int = SAMPLE) -> DataFrame:
     """Predict the language of every text.
 
     Learns from text and ``lang`` of the rows whose fold is not ``held_out``
-    and whose language is not null.  Returns one row per input row: doc_id,
+    and whose language is not null: the n-grams' frequencies from all of them, the
+    weights from about ``sample_size``.  Returns one row per input row: doc_id,
     held_out, lang_pred (a learned language; ``und`` for a null text, one
     without a letter, or if there was nothing to learn from) and score (the
     calibrated probability of lang_pred; 0 for ``und``).  Ties go to the first language by
@@ -156,7 +174,7 @@ def identify_languages(documents: DataFrame, folds: int = 4, held_out: int = 2)
     rows = documents.select(
         F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"), (fold("doc_id", folds) == held_out).alias("held_out")
     )
-    model = train(rows.filter("NOT held_out AND lang IS NOT NULL AND text IS NOT NULL"))
+    model = train(rows.filter("NOT held_out AND lang IS NOT NULL AND text IS NOT NULL"), sample_size)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -44,7 +44,7 @@ def share_out(children: DataFrame, parent: Sequence[str]) -> DataFrame:
 
 
 def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]], budget: float | None) -> DataFrame:
-    """Give each leaf (``levels``, tokens, capacity) its ``budget`` of tokens.
+    """Give each leaf (``levels``, tokens, capacity) its ``budget`` of tokens, and its share by weight and by budget.
 
     Without a budget for the whole tree it is the smallest one at which every
     leaf with weight gets all its tokens at least once.
@@ -68,15 +68,18 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str,
         # The sibling that needs most for its weight sets what all of them get.
         level = F.coalesce(F.max(F.expr("once / nullif(weight, 0)")).over(siblings), F.lit(0.0))
         nodes = nodes.withColumn("once", F.least("capacity", level * F.col("weight"))).groupBy(*names[:-1]).agg(*(F.sum(x).alias(x) for x in ("tokens", "capacity", "once")))
-    above = nodes.select((F.col("once") if budget is None else F.lit(float(budget))).alias("budget"))  # one row
+    above = nodes.select((F.col("once") if budget is None else F.lit(float(budget))).alias("budget"), F.lit(1.0).alias("target_share"))  # one row
     for names, nodes in reversed(tree):
         nodes = nodes.withColumn("child", F.col(names[-1])).withColumnRenamed("once", "least")
         nodes = nodes.join(above, names[:-1]) if names[:-1] else nodes.crossJoin(F.broadcast(above))
+        siblings = F.sum("weight").over(Window.partitionBy(*names[:-1] or [F.lit(0)]))
+        nodes = nodes.withColumn("target_share", F.when(siblings > 0, F.col("target_share") * F.col("weight") / siblings).otherwise(0.0))
         shared = share_out(nodes, names[:-1] or [F.lit(0)])
-        above = shared.select(*names, "budget")
+        above = shared.select(*names, "budget", "target_share")
     if budget is None:  # rounding in the sums must not cost a small leaf a document
         shared = shared.withColumn("budget", F.when(F.col("budget") > 0, F.greatest("budget", "least")).otherwise(0.0))
-    return shared.select(*levels, "tokens", "budget")
+    whole = F.sum("budget").over(Window.partitionBy(F.lit(0)))  # over the leaves, a row each
+    return shared.select(*levels, "tokens", "budget", "target_share", F.when(whole > 0, F.col("budget") / whole).otherwise(0.0).alias("reached_share"))
 
 
 def mix_to_weights(
@@ -98,8 +101,9 @@ def mix_to_weights(
     the smallest at which every document of a leaf with weight is used, so
     that the weights are met by repeating scarce leaves.
 
-    Returns one row per input row: doc_id, the levels, n_tokens and copies
-    (0: not in the mix).  Within a leaf the last pass takes documents in
+    Returns one row per input row: doc_id, the levels, n_tokens, copies (0: not
+    in the mix) and, of its leaf, target_share (of the mix, by the weights alone)
+    and reached_share (what ``max_epochs`` leaves of it, to within a document).  Within a leaf the last pass takes documents in
     seeded order while their tokens fit, so a leaf misses its budget by less
     than one document.  Null and empty texts have no tokens and are used as
     often as the leaf's full passes.  Repeated rows count each; an empty table
@@ -116,6 +120,8 @@ def mix_to_weights(
         F.struct(*levels).alias("leaf"),
         F.expr("if(tokens > 0, int(floor(budget / tokens + 1e-9)), 0)").alias("passes"),
         F.expr("if(tokens > 0, greatest(0D, budget - floor(budget / tokens + 1e-9) * tokens), 0D)").alias("rest"),
+        "target_share",
+        "reached_share",
     )
     # The order of the last pass: a slot from the seeded hash, then the hash itself.
     drawn = rows.withColumn("leaf", F.struct(*levels)).join(budgets, "leaf")
@@ -129,4 +135,4 @@ def mix_to_weights(
     edge = placed.filter(ends_here)
     running = F.sum("n_tokens").over(Window.partitionBy("place").orderBy("draw", "doc_id", "n_tokens").rowsBetween(Window.unboundedPreceding, 0))
     edge = edge.withColumn("extra", F.when(F.col("before") + running <= F.col("rest"), 1).otherwise(0))
-    return settled.unionByName(edge).select("doc_id", *levels, "n_tokens", F.expr("int(passes + extra)").alias("copies"))
+    return settled.unionByName(edge).select("doc_id", *levels, "n_tokens", F.expr("int(passes + extra)").alias("copies"), "target_share", "reached_share")

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20  # the arrays made from a slice take some fifty times as much memory
 
 
 class Texts(NamedTuple):
