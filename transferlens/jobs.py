@@ -22,9 +22,15 @@ from transferlens.operators import conversations as CV
 from transferlens.operators import histories as H
 from transferlens.operators import identity as ID
 from transferlens.operators import ordering as O
+from transferlens.operators import practice_counts as PC
 from transferlens.operators import quality as QL
 from transferlens.operators import selection as SEL
 from transferlens.operators import shares as W
+from transferlens.operators.change_points import failure_rate_change_points as find_rate_shifts
+from transferlens.operators.integration_curve import time_to_integration_curve as integration_curve
+from transferlens.operators.practice_rank import practice_transfer_rank as rank_practices
+from transferlens.operators.similar_names import similar_practice_names as find_similar_names
+from transferlens.operators.supplier_at_time import supplier_at_request_time as find_suppliers
 from transferlens.plans import reports as R
 from transferlens.plans import requests as Q
 from transferlens.plans import windows as WIN
@@ -437,3 +443,42 @@ def transfer_failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame
     transfers = _transfers(spark, data_dir)
     model = train_risk_model(transfers)
     return score_transfers(model.model, transfers)
+
+
+def supplier_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transfer with the suppliers that both its practices used at the time."""
+    return find_suppliers(_transfers(spark, data_dir))
+
+
+def distinct_practices_any_window(spark: SparkSession, data_dir: str, sketches_path: str | None = None) -> DataFrame:
+    """The number of distinct practices in the window of every valid report request.
+
+    Daily sketches are read from ``sketches_path``; without one they are first
+    written to the scratch folder.
+    """
+    if sketches_path is None:
+        sketches_path = scratch_path(spark, "practice-sketches")
+        PC.daily_practice_sketches(_transfers(spark, data_dir)).write.parquet(sketches_path)
+    windows = Q.resolve_report_requests(_requests(spark, data_dir)).filter("valid").select("request_id", "window_start", "window_end")
+    counted = PC.distinct_practices(spark.read.parquet(sketches_path), windows)
+    return counted.select("request_id", "window_start", "window_end", "practices")
+
+
+def time_to_integration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier pathway, the share of transfers integrated within each number of days."""
+    return integration_curve(_transfers(spark, data_dir, with_order=True))
+
+
+def failure_rate_change_points(spark: SparkSession, data_dir: str, price: float = 8.0) -> DataFrame:
+    """Per supplier pathway, periods of steady technical failure rate."""
+    return find_rate_shifts(_transfers(spark, data_dir), price)
+
+
+def similar_practice_names(spark: SparkSession, data_dir: str, least: float = 0.8) -> DataFrame:
+    """Practices with different codes but nearly the same name."""
+    return find_similar_names(H.practice_directory(_transfers(spark, data_dir)), least)
+
+
+def practice_transfer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each practice is to the flow of patient records."""
+    return rank_practices(_transfers(spark, data_dir))
