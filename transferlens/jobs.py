@@ -34,7 +34,7 @@ from transferlens.operators.supplier_at_time import supplier_at_request_time as
 from transferlens.plans import reports as R
 from transferlens.plans import requests as Q
 from transferlens.plans import windows as WIN
-from transferlens.session import scratch_path
+from transferlens.session import checkpoint_root, scratch_path
 from transferlens.sinks import csv as CSV
 from transferlens.sinks import publish as P
 from transferlens.sources import daily_files as D
@@ -429,8 +429,6 @@ def upsert_latest_transfer_state(spark: SparkSession, data_dir: str, table_path:
 
     Without a path the state table is a new one in the scratch folder.
     """
-    from transferlens.session import checkpoint_root
-
     checkpoint_root(spark)
     state = CV.upsert_latest_state(spark, _transfers(spark, data_dir, with_order=True), table_path or scratch_path(spark, "transfer-state"))
     return state.select(*S.TRANSFER_COLUMNS, CV.DELIVERIES)
@@ -459,7 +457,8 @@ def distinct_practices_any_window(spark: SparkSession, data_dir: str, sketches_p
     if sketches_path is None:
         sketches_path = scratch_path(spark, "practice-sketches")
         PC.daily_practice_sketches(_transfers(spark, data_dir)).write.parquet(sketches_path)
-    windows = Q.resolve_report_requests(_requests(spark, data_dir)).filter("valid").select("request_id", "window_start", "window_end")
+    checkpoint_root(spark)
+    windows = Q.resolve_report_requests(_requests(spark, data_dir)).filter("valid").select("request_id", "window_start", "window_end").checkpoint()
     counted = PC.distinct_practices(spark.read.parquet(sketches_path), windows)
     return counted.select("request_id", "window_start", "window_end", "practices")
 

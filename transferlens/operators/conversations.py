@@ -70,27 +70,43 @@ def latest_transfer_state(df: DataFrame) -> DataFrame:
     )
 
 
+BATCHES = "merged_batches"  # of each conversation: which rows of which files its state is made of
+BATCH = "struct<file: string, first_row: bigint, last_row: bigint, rows: bigint>"
+
+
 def merge_latest_state(current: DataFrame | None, deliveries: DataFrame) -> DataFrame:
-    """Fold new deliveries into a current state table (same columns as :func:`latest_transfer_state`).
+    """Fold new deliveries into a current state table (the columns of :func:`latest_transfer_state` and :data:`BATCHES`).
 
-    The newer row replaces the older one; delivery counts add up.
+    The newer row replaces the older one.  Deliveries are counted by the rows
+    they came from, so that merging the same batch again changes nothing.
     """
-    new_state = latest_transfer_state(deliveries)
-    if current is None:
-        return new_state
-    both = current.unionByName(new_state)
-    merged = both.groupBy(S.CONVERSATION_ID).agg(
-        F.max_by(F.struct(*S.TRANSFER_COLUMNS, *S.ORDER_COLUMNS), latest_key()).alias("_latest"),
-        F.sum(DELIVERIES).cast("bigint").alias(DELIVERIES),
+    whole = F.struct(*S.TRANSFER_COLUMNS, *S.ORDER_COLUMNS)
+    place = F.col(S.ORDER_ROW)
+    batch = F.struct(F.first(S.ORDER_FILE).alias("file"), F.min(place).alias("first_row"), F.max(place).alias("last_row"), F.count(F.lit(1)).alias("rows"))
+    new = (
+        deliveries.where(F.col(S.CONVERSATION_ID).isNotNull())
+        .groupBy(S.CONVERSATION_ID, F.col(S.ORDER_FILE).alias("_file"))
+        .agg(F.max_by(whole, latest_key()).alias("_latest"), F.array(batch).cast(f"array<{BATCH}>").alias(BATCHES))
+        .select("_latest.*", BATCHES)
     )
+    if current is not None:
+        if BATCHES not in current.columns:  # a table from before batches were remembered
+            earlier = F.struct(F.lit("").alias("file"), F.lit(0).alias("first_row"), F.lit(0).alias("last_row"), F.col(DELIVERIES).alias("rows"))
+            current = current.withColumn(BATCHES, F.array(earlier).cast(f"array<{BATCH}>"))
+        new = current.select(*new.columns).unionByName(new)
+    batches = F.array_distinct(F.flatten(F.collect_list(BATCHES)))
+    merged = new.groupBy(S.CONVERSATION_ID).agg(F.max_by(whole, latest_key()).alias("_latest"), batches.alias(BATCHES))
+    deliveries_of = F.aggregate(BATCHES, F.lit(0).cast("bigint"), lambda total, b: total + b["rows"])
     return merged.select(
         *[F.col(f"_latest.{c}").alias(c) for c in S.TRANSFER_COLUMNS],
-        DELIVERIES,
+        deliveries_of.alias(DELIVERIES),
         *[F.col(f"_latest.{c}").alias(c) for c in S.ORDER_COLUMNS],
+        BATCHES,
     )
 
 
 STATE_BUCKET = "state_bucket"
+WRITERS = 256  # parts that a bucket can be written in, if it is large
 
 
 def state_bucket(buckets: int) -> F.Column:
@@ -107,12 +123,13 @@ def upsert_latest_state(
     A merge reads only the buckets the new deliveries touch (partition
     pruning), folds the deliveries in, and rewrites just those buckets
     (dynamic partition overwrite); untouched buckets are not read or
-    written.  Each batch of deliveries is applied once.
+    written.  A batch that is merged again, say after a restart, changes
+    nothing.
     """
     fresh = deliveries.where(F.col(S.CONVERSATION_ID).isNotNull()).withColumn(STATE_BUCKET, state_bucket(buckets))
     touched = [r[0] for r in fresh.select(STATE_BUCKET).distinct().collect()]
     if not touched:
-        return spark.read.parquet(table_path) if _exists(spark, table_path) else latest_transfer_state(fresh)
+        return spark.read.parquet(table_path) if _exists(spark, table_path) else merge_latest_state(None, fresh)
     current = None
     if _exists(spark, table_path):
         current = (
@@ -126,7 +143,7 @@ def upsert_latest_state(
         # buckets the merge reads from.
         merged = merged.checkpoint()
     (
-        merged.repartition(STATE_BUCKET)
+        merged.repartition(STATE_BUCKET, F.pmod(F.xxhash64(S.CONVERSATION_ID, F.lit(1)), F.lit(WRITERS)))
         .sortWithinPartitions(STATE_BUCKET, S.CONVERSATION_ID)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -13,7 +13,6 @@ from transferlens.sources import daily_files as D
 from transferlens.sources.transfers import check_files
 
 ROW_IN_DAY = "row_in_day"
-UNION_COLUMNS = (*S.TRANSFER_COLUMNS, D.SOURCE_DAY, ROW_IN_DAY)
 
 
 def union_daily_tables(spark: SparkSession, day_files: Sequence[tuple[dt.date, str]]) -> DataFrame:
@@ -25,17 +24,5 @@ def union_daily_tables(spark: SparkSession, day_files: Sequence[tuple[dt.date, s
     """
     ordered = sorted(day_files)
     paths = [p for _, p in ordered]
-    check_files(spark, paths)
-    stacked = D.read_daily_files(spark, paths)
+    stacked = D.read_daily_files(spark, paths, check_files(spark, paths))
     return stacked.select(*S.TRANSFER_COLUMNS, D.SOURCE_DAY, F.col(D.ROW_IN_FILE).alias(ROW_IN_DAY))
-
-
-def union_daily_frames(frames: Sequence[tuple[dt.date, DataFrame]]) -> DataFrame:
-    """``UNION ALL`` by column name of DataFrames already carrying a ``row_in_day`` column."""
-    if not frames:
-        raise ValueError("no daily tables to stack")
-    tagged = [df.withColumn(D.SOURCE_DAY, F.lit(day)) for day, df in sorted(frames, key=lambda x: x[0])]
-    result = tagged[0]
-    for df in tagged[1:]:
-        result = result.unionByName(df)
-    return result.select(*UNION_COLUMNS)

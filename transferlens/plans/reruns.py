@@ -19,7 +19,9 @@ def outdated_reports(requests: DataFrame, listing: DataFrame) -> DataFrame:
     A report waits while a day of its window has no file; otherwise it is
     rerun if any of its files changed after the request, and is current if not.
     """
-    resolved = Q.resolve_report_requests(requests).filter("valid AND CAST(window_end AS DATE) > CAST(window_start AS DATE)")
+    checkpoint_root(requests.sparkSession)
+    resolved = Q.resolve_report_requests(requests).checkpoint()  # reading the raw settings is costly and used three times
+    resolved = resolved.filter("valid AND CAST(window_end AS DATE) > CAST(window_start AS DATE)")
     turn = F.struct("requested_at", "request_id")
     latest = (
         resolved.join(Q.publish_paths(resolved), "request_id")

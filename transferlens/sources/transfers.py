@@ -62,17 +62,23 @@ def stored_schemas(spark: SparkSession, paths: Iterable[str]) -> dict[str, T.Str
         return dict(zip(paths, pool.map(read, paths), strict=True))
 
 
+def describe_problems(found: dict[str, T.StructType | str]) -> dict[str, str | None]:
+    """Each stored schema's differences from the working schema as text, or None when it fits."""
+    return {path: stored if isinstance(stored, str) else "; ".join(schema_problems(stored)) or None for path, stored in found.items()}
+
+
 def file_schema_problems(spark: SparkSession, paths: Iterable[str]) -> dict[str, str | None]:
     """Each file's differences from the working schema as text, or None when it fits."""
-    found = stored_schemas(spark, paths)
-    return {path: stored if isinstance(stored, str) else "; ".join(schema_problems(stored)) or None for path, stored in found.items()}
+    return describe_problems(stored_schemas(spark, paths))
 
 
-def check_files(spark: SparkSession, paths: Iterable[str]) -> None:
-    """Fail, naming every offending file, if any file lacks or mistypes a column."""
-    bad = {path: problem for path, problem in file_schema_problems(spark, paths).items() if problem}
+def check_files(spark: SparkSession, paths: Iterable[str]) -> dict[str, T.StructType | str]:
+    """Return the files' schemas; fail, naming every offending file, if any file lacks or mistypes a column."""
+    found = stored_schemas(spark, paths)
+    bad = {path: problem for path, problem in describe_problems(found).items() if problem}
     if bad:
         raise TransferSchemaError("; ".join(f"{path}: {problem}" for path, problem in sorted(bad.items())))
+    return found
 
 
 def check_transfer_schema(df: DataFrame, source: str = "transfer table") -> None:
