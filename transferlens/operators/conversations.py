@@ -70,43 +70,40 @@ def latest_transfer_state(df: DataFrame) -> DataFrame:
     )
 
 
-BATCHES = "merged_batches"  # of each conversation: which rows of which files its state is made of
-BATCH = "struct<file: string, first_row: bigint, last_row: bigint, rows: bigint>"
+BATCHES = "merged_batches"  # what each conversation's state is made of: first and last row and number of rows of every batch
+PLACE = "struct<file: string, row: bigint>"
+BATCH = f"struct<first: {PLACE}, last: {PLACE}, rows: bigint>"
 
 
 def merge_latest_state(current: DataFrame | None, deliveries: DataFrame) -> DataFrame:
     """Fold new deliveries into a current state table (the columns of :func:`latest_transfer_state` and :data:`BATCHES`).
 
-    The newer row replaces the older one.  Deliveries are counted by the rows
-    they came from, so that merging the same batch again changes nothing.
+    The newer row replaces the older one.  A conversation remembers the batches
+    it was delivered in, so that merging the same batch again changes nothing.
     """
     whole = F.struct(*S.TRANSFER_COLUMNS, *S.ORDER_COLUMNS)
-    place = F.col(S.ORDER_ROW)
-    batch = F.struct(F.first(S.ORDER_FILE).alias("file"), F.min(place).alias("first_row"), F.max(place).alias("last_row"), F.count(F.lit(1)).alias("rows"))
-    new = (
-        deliveries.where(F.col(S.CONVERSATION_ID).isNotNull())
-        .groupBy(S.CONVERSATION_ID, F.col(S.ORDER_FILE).alias("_file"))
-        .agg(F.max_by(whole, latest_key()).alias("_latest"), F.array(batch).cast(f"array<{BATCH}>").alias(BATCHES))
-        .select("_latest.*", BATCHES)
-    )
+    place = F.struct(*S.ORDER_COLUMNS)
+    batch = F.struct(F.min(place), F.max(place), F.count(F.lit(1))).cast(BATCH)
+    keyed = deliveries.where(F.col(S.CONVERSATION_ID).isNotNull())
+    merged = keyed.groupBy(S.CONVERSATION_ID).agg(F.max_by(whole, latest_key()).alias("_latest"), F.array(batch).alias(BATCHES))
     if current is not None:
         if BATCHES not in current.columns:  # a table from before batches were remembered
-            earlier = F.struct(F.lit("").alias("file"), F.lit(0).alias("first_row"), F.lit(0).alias("last_row"), F.col(DELIVERIES).alias("rows"))
-            current = current.withColumn(BATCHES, F.array(earlier).cast(f"array<{BATCH}>"))
-        new = current.select(*new.columns).unionByName(new)
-    batches = F.array_distinct(F.flatten(F.collect_list(BATCHES)))
-    merged = new.groupBy(S.CONVERSATION_ID).agg(F.max_by(whole, latest_key()).alias("_latest"), batches.alias(BATCHES))
-    deliveries_of = F.aggregate(BATCHES, F.lit(0).cast("bigint"), lambda total, b: total + b["rows"])
+            earlier = F.struct(F.lit(None).cast(PLACE), F.lit(None).cast(PLACE), F.col(DELIVERIES)).cast(BATCH)
+            current = current.withColumn(BATCHES, F.array(earlier))
+        both = merged.select("_latest.*", BATCHES).unionByName(current.drop(DELIVERIES))
+        batches = F.array_distinct(F.flatten(F.collect_list(BATCHES)))
+        merged = both.groupBy(S.CONVERSATION_ID).agg(F.max_by(whole, latest_key()).alias("_latest"), batches.alias(BATCHES))
+    delivered = F.aggregate(BATCHES, F.lit(0).cast("bigint"), lambda total, one: total + one["rows"])
     return merged.select(
         *[F.col(f"_latest.{c}").alias(c) for c in S.TRANSFER_COLUMNS],
-        deliveries_of.alias(DELIVERIES),
+        delivered.alias(DELIVERIES),
         *[F.col(f"_latest.{c}").alias(c) for c in S.ORDER_COLUMNS],
         BATCHES,
     )
 
 
 STATE_BUCKET = "state_bucket"
-WRITERS = 256  # parts that a bucket can be written in, if it is large
+PART_ROWS = 1_000_000  # deliveries to a bucket for which one more task writes it
 
 
 def state_bucket(buckets: int) -> F.Column:
@@ -127,23 +124,24 @@ def upsert_latest_state(
     nothing.
     """
     fresh = deliveries.where(F.col(S.CONVERSATION_ID).isNotNull()).withColumn(STATE_BUCKET, state_bucket(buckets))
-    touched = [r[0] for r in fresh.select(STATE_BUCKET).distinct().collect()]
+    touched = dict(fresh.groupBy(STATE_BUCKET).count().collect())  # a row per bucket
     if not touched:
         return spark.read.parquet(table_path) if _exists(spark, table_path) else merge_latest_state(None, fresh)
     current = None
     if _exists(spark, table_path):
         current = (
             spark.read.parquet(table_path)
-            .where(F.col(STATE_BUCKET).isin(touched))
+            .where(F.col(STATE_BUCKET).isin(list(touched)))
             .drop(STATE_BUCKET)
         )
+    parts = -(-max(touched.values()) // PART_ROWS)
     merged = merge_latest_state(current, fresh.drop(STATE_BUCKET)).withColumn(STATE_BUCKET, state_bucket(buckets))
     if current is not None:
         # Materialise (in the checkpoint folder) before overwriting the
         # buckets the merge reads from.
         merged = merged.checkpoint()
     (
-        merged.repartition(STATE_BUCKET, F.pmod(F.xxhash64(S.CONVERSATION_ID, F.lit(1)), F.lit(WRITERS)))
+        merged.repartition(STATE_BUCKET, F.pmod(F.xxhash64(F.lit(1), S.CONVERSATION_ID), F.lit(parts)))
         .sortWithinPartitions(STATE_BUCKET, S.CONVERSATION_ID)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
