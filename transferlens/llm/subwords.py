@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from transferlens.llm.text_arrays import Texts, Words, spans, word_array
 
-REMEMBERED = 600_000  # pieces kept between slices of text; only the speed depends on it
+REMEMBERED = 200_000  # pieces kept between slices of text; only the speed depends on it
 
 
 def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
