@@ -10,6 +10,7 @@ array indexing, which gives the same ids as encoding whole texts.
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 
 from transferlens.llm.text_arrays import Texts, Words, spans, word_array
 
-REMEMBERED = 200_000  # pieces kept between slices of text; only the speed depends on it
+REMEMBERED = 120_000  # pieces known before rare ones are forgotten between slices of text; only the speed depends on it
 
 
 def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -45,25 +46,36 @@ class SubwordEncoder:
         ranks = byte_ranks({t: i for t, i in self.tokenizer.get_vocab().items() if t not in special})
         # Merges a run of letters directly, without looking for pre-tokens in it.
         self.letters = tiktoken.Encoding("letters", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and each thread would keep memory of its own
+        self.known: dict[bytes, int] = {}  # piece -> its place in the arrays, in their order
         self.ids = np.zeros(0, np.uint16)
         self.begin = np.zeros(0, np.int64)
         self.length = np.zeros(0, np.int64)
+        self.slices = np.zeros(0, np.int64)  # how many slices had the piece, halved at each forgetting
+
+    def forget_rare(self) -> None:
+        """Keep the half of the pieces that most slices had."""
+        kept = np.sort(np.argsort(-self.slices, kind="stable")[: REMEMBERED // 2])
+        pieces = list(self.known)
+        self.known = {pieces[i]: place for place, i in enumerate(kept.tolist())}
+        self.length = self.length[kept]
+        self.ids = self.ids[spans(self.begin[kept], self.length)]
+        self.begin = np.cumsum(self.length) - self.length
+        self.slices = self.slices[kept] // 2
 
     def learn(self, pieces: list[bytes]) -> None:
         merge = self.letters._encode_single_piece
-        encoded = [merge(p) if p.decode(errors="replace").removeprefix(" ").isalpha() else None for p in pieces]
+        texts = [p.decode(errors="replace") for p in pieces]
+        encoded = [merge(p) if t.removeprefix(" ").isalpha() else None for p, t in zip(pieces, texts, strict=True)]
         rest = [i for i, x in enumerate(encoded) if x is None]
-        for i, x in zip(rest, self.tokenizer.encode_batch_fast([pieces[i].decode(errors="replace") for i in rest], add_special_tokens=False), strict=True):
+        for i, x in zip(rest, self.tokenizer.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False), strict=True):
             encoded[i] = x.ids
-        length = np.array([len(x) for x in encoded], np.int64)
-        flat = np.fromiter((i for x in encoded for i in x), np.int64, int(length.sum()))
+        length = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        flat = np.fromiter(chain.from_iterable(encoded), np.int64, int(length.sum()))
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
         self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(length) - length])
         self.length = np.concatenate([self.length, length])
+        self.slices = np.concatenate([self.slices, np.zeros(len(pieces), np.int64)])
         self.ids = np.concatenate([self.ids, flat.astype(np.uint16 if self.tokenizer.get_vocab_size() <= 65536 else np.uint32)])
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -94,11 +106,16 @@ class SubwordEncoder:
         """Ids of all pieces, each after ``prefix``, one after the other, and how many each has."""
         pieces = pieces if isinstance(pieces, pa.DictionaryArray) else pieces.dictionary_encode()
         if len(self.known) > REMEMBERED:
-            self.forget()
-        distinct = [prefix + p for p in pieces.dictionary.to_pylist()]
-        if fresh := [p for p in distinct if p not in self.known]:
+            self.forget_rare()
+        known = self.known
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if prefix:
+            distinct = [prefix + p for p in distinct]
+        if fresh := [p for p in distinct if p not in known]:
             self.learn(fresh)
-        at = np.fromiter((self.known[p] for p in distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
+        places = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))
+        self.slices[places] += 1
+        at = places[pieces.indices.to_numpy()]
         length = self.length[at]
         return self.ids[spans(self.begin[at], length)], length
 
