@@ -27,6 +27,8 @@ from transferlens.operators import quality as QL
 from transferlens.operators import selection as SEL
 from transferlens.operators import shares as W
 from transferlens.operators.change_points import failure_rate_change_points as find_rate_shifts
+from transferlens.operators.feed_profile import transfer_feed_profile as profile_feed
+from transferlens.operators.hotspots import failure_hotspots as find_hotspots
 from transferlens.operators.integration_curve import time_to_integration_curve as integration_curve
 from transferlens.operators.practice_rank import practice_transfer_rank as rank_practices
 from transferlens.operators.similar_names import similar_practice_names as find_similar_names
@@ -481,3 +483,14 @@ def similar_practice_names(spark: SparkSession, data_dir: str, least: float = 0.
 def practice_transfer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each practice is to the flow of patient records."""
     return rank_practices(_transfers(spark, data_dir))
+
+
+def failure_hotspots(spark: SparkSession, data_dir: str, least_volume: int = 50, least_score: float = 4.0) -> DataFrame:
+    """Practices, suppliers, areas and times, alone or in pairs, that fail far more often than the whole."""
+    checkpoint_root(spark)
+    return find_hotspots(_transfers(spark, data_dir), least_volume, least_score)
+
+
+def transfer_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, empty, distinct and new values of every column, month by month."""
+    return profile_feed(_transfers(spark, data_dir))
