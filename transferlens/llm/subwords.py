@@ -9,6 +9,7 @@ array indexing, which gives the same ids as encoding whole texts.
 
 from __future__ import annotations
 
+import json
 import os
 from itertools import chain
 
@@ -19,6 +20,8 @@ from tokenizers import Tokenizer
 
 from transferlens.llm.text_arrays import Texts, Words, spans, word_array
 
+# How byte-level tokenizers with their own pattern cut text before merging: contractions, letters, digits, other characters, spaces.
+PRE_TOKENS = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 REMEMBERED = 120_000  # pieces known before rare ones are forgotten between slices of text; only the speed depends on it
 
 
@@ -44,8 +47,12 @@ class SubwordEncoder:
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
         ranks = byte_ranks({t: i for t, i in self.tokenizer.get_vocab().items() if t not in special})
-        # Merges a run of letters directly, without looking for pre-tokens in it.
-        self.letters = tiktoken.Encoding("letters", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+        # Merges runs of letters directly, and visible ASCII text faster if the tokenizer cuts it in the usual way.
+        self.merges = tiktoken.Encoding("merges", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+        form = json.loads(definition)
+        cuts = form["pre_tokenizer"] or {}
+        usual = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+        self.usual = form["normalizer"] is None and all(cuts.get(name) == value for name, value in usual.items())
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core, and each thread would keep memory of its own
         self.known: dict[bytes, int] = {}  # piece -> its place in the arrays, in their order
         self.ids = np.zeros(0, np.uint16)
@@ -64,9 +71,15 @@ class SubwordEncoder:
         self.slices = self.slices[kept] // 2
 
     def learn(self, pieces: list[bytes]) -> None:
-        merge = self.letters._encode_single_piece
+        letters, usual = self.merges._encode_single_piece, self.merges.encode_ordinary
+
+        def merge(piece: bytes, text: str) -> list[int] | None:
+            if text.removeprefix(" ").isalpha():
+                return letters(piece)
+            return usual(text) if self.usual and text.isascii() and text.isprintable() else None
+
         texts = [p.decode(errors="replace") for p in pieces]
-        encoded = [merge(p) if t.removeprefix(" ").isalpha() else None for p, t in zip(pieces, texts, strict=True)]
+        encoded = list(map(merge, pieces, texts))
         rest = [i for i, x in enumerate(encoded) if x is None]
         for i, x in zip(rest, self.tokenizer.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False), strict=True):
             encoded[i] = x.ids
