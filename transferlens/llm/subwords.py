@@ -39,6 +39,13 @@ def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token)}
 
 
+def begins_word(definition: str, size: int) -> np.ndarray:
+    """For each id below ``size``: does its text begin with a space, which byte-level vocabularies write as U+0120?"""
+    found = np.zeros(size, bool)
+    found[[i for token, i in json.loads(definition)["model"]["vocab"].items() if token.startswith("\u0120")]] = True
+    return found
+
+
 class SubwordEncoder:
     """Encodes slices of text, remembering pieces it has seen."""
 
