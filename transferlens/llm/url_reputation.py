@@ -27,6 +27,8 @@ RULES = {
     "net/fr/": "block",
 }
 
+# Countries register names below these labels too, as in co.uk.
+SHARED_SUFFIX = r"(^|\.)(ac|co|com|edu|gob|gov|gouv|go|mil|ne|net|nom|or|org|sch)\.[a-z]{2}$"
 LEVELS = ("suffix", "domain", "host")
 
 
@@ -74,6 +76,13 @@ def host_reputation(pages: DataFrame) -> DataFrame:
     return groups.select("host", "a", "b")
 
 
+def with_domain_levels(hosts: DataFrame) -> DataFrame:
+    """Add ``suffix``, under which names are registered, and ``domain``, the registered name, of each ``host``."""
+    shared = F.col("host").rlike(SHARED_SUFFIX)
+    last = lambda labels: F.substring_index("host", ".", -labels)
+    return hosts.withColumns({"domain": F.when(shared, last(3)).otherwise(last(2)), "suffix": F.when(shared, last(2)).otherwise(last(1))})
+
+
 def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, limit: float = 0.5, deviations: float = 1.645) -> DataFrame:
     """Judge every page by its url.
 
@@ -93,8 +102,7 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, limit: float
     )
     ruled = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     ruled = ruled.withColumn("verdict", F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")] if rules else F.lit(None).cast("string"))
-    ruled = ruled.withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)})
-    reputation = host_reputation(ruled).select(
+    reputation = host_reputation(with_domain_levels(ruled)).select(
         F.struct("host").alias("key"),
         F.expr("a / (a + b)").alias("blocked_share"),
         F.expr(f"a / (a + b) - {deviations} * sqrt(a * b / (pow(a + b, 2) * (a + b + 1)))").alias("lower_bound"),
