@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from transferlens.llm.components import connected_components
-from transferlens.llm.near_dedup import near_duplicate_groups
+from transferlens.llm.near_dedup import ROWS_PER_BAND, band_count, band_keys, minima, near_duplicate_groups
 
 
 def shingles(text, size):
@@ -64,3 +65,11 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 100), (201, 200), (None, 4)], "a long, b long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
     assert got == {i: 1 for i in range(1, 61)} | {100: 100, 200: 200, 201: 200}
+
+
+def test_sets_without_a_common_shingle_share_no_band():
+    """Otherwise chance alone joins most of a large corpus into one family, whose pairs are all compared."""
+    count, size, bands = 30000, 40, band_count(0.8)
+    values = np.random.default_rng(3).integers(0, 2**64, count * size, np.uint64)  # made-up hashes, no two alike
+    keys = band_keys(minima(values, np.arange(count + 1) * size, bands * ROWS_PER_BAND), bands)
+    assert len(np.unique(keys)) == count * bands
