@@ -150,6 +150,21 @@ def test_aggregates_combine_before_the_shuffle(spark, small_dir):
         assert "partial_" in plan, job.__name__
 
 
+def test_rows_are_told_apart_by_short_digests(spark):
+    from transferlens.operators.conversations import row_digest
+
+    # Made-up rows that differ in a null, an empty text or list, a microsecond or where a text ends.
+    at = dt.datetime(2023, 7, 1, 12, 0, 0, 1)
+    changes = [{}, {S.STATUS: ""}, {S.FAILURE_REASON: ""}, {S.STATUS: "null"}, {S.DATE_REQUESTED: at}, {S.DATE_REQUESTED: at.replace(microsecond=2)},
+               {S.LAST_SENDER_MESSAGE_TIMESTAMP: at}, {S.FINAL_ERROR_CODES: []}, {S.FINAL_ERROR_CODES: [None]}, {S.FINAL_ERROR_CODES: [None, 1]},
+               {S.FINAL_ERROR_CODES: [1, None]}, {S.SENDER_ERROR_CODES: [1, None]}, {S.STATUS: 'a","failure_reason":"b'}, {S.STATUS: "a", S.FAILURE_REASON: "b"},
+               {S.SENDING_PRACTICE_NAME: "long " * 500}]
+    rows = [tuple(c.get(name) for name in S.TRANSFER_COLUMNS) for c in changes]
+    digests = [bytes(r[0]) for r in spark.createDataFrame(rows + rows, S.TRANSFER_SCHEMA).select(row_digest()).collect()]
+    assert {len(d) for d in digests} == {32}
+    assert digests[: len(rows)] == digests[len(rows) :] and len(set(digests)) == len(rows)
+
+
 def test_distributed_row_numbers_follow_the_order(spark):
     from transferlens.operators.ordering import with_row_number
 

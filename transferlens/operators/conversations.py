@@ -16,25 +16,30 @@ from transferlens import schema as S
 DELIVERIES = "deliveries"
 
 
+def row_digest() -> F.Column:
+    """SHA-256 of all 21 columns, written so that only equal rows read the same."""
+    times = (S.DATE_REQUESTED, S.LAST_SENDER_MESSAGE_TIMESTAMP)  # as text they keep their microseconds
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) if c in times else F.col(c) for c in S.TRANSFER_COLUMNS])), 256))
+
+
 def duplicate_conversations(df: DataFrame) -> DataFrame:
     """Conversation ids held by more than one row: rows, distinct variants and statuses.
 
     Variants compare all 21 columns (nulls equal, error lists element by
-    element); a null status counts as a status value.  Both levels combine
-    map-side before their shuffle: the first is keyed by (id, whole row), so
-    even an id holding a large share of rows spreads its variants over many
-    tasks, and the second sees at most one partial row per task and id.
+    element); a null status counts as a status value.  A row travels as its
+    SHA-256, not whole.  Both levels combine map-side before their shuffle: the
+    first is keyed by (id, row), so even an id holding a large share of rows
+    spreads its variants over many tasks, and the second sees at most one
+    partial row per task and id.
     """
     keyed = df.where(F.col(S.CONVERSATION_ID).isNotNull())
-    variants = keyed.groupBy(S.CONVERSATION_ID, F.struct(*S.TRANSFER_COLUMNS).alias("_row")).agg(
-        F.count(F.lit(1)).alias("_copies")
-    )
+    variants = keyed.groupBy(S.CONVERSATION_ID, S.STATUS, row_digest().alias("_row")).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         variants.groupBy(S.CONVERSATION_ID)
         .agg(
             F.sum("_copies").cast("bigint").alias("rows"),
             F.count(F.lit(1)).alias("variants"),
-            F.size(F.collect_set(F.struct(F.col(f"_row.{S.STATUS}")))).cast("bigint").alias("statuses"),
+            F.size(F.collect_set(F.struct(S.STATUS))).cast("bigint").alias("statuses"),
         )
         .where(F.col("rows") > 1)
     )
