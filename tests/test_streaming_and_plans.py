@@ -150,6 +150,11 @@ def test_aggregates_combine_before_the_shuffle(spark, small_dir):
         assert "partial_" in plan, job.__name__
 
 
+def test_latest_states_carry_only_the_columns_in_use(spark, small_dir):
+    for job in (jobs.practice_failure_streaks, jobs.time_to_integration_curve):
+        assert S.SENDING_PRACTICE_NAME not in _plan(job(spark, small_dir)), job.__name__
+
+
 def test_rows_are_told_apart_by_short_digests(spark):
     from transferlens.operators.conversations import row_digest
 

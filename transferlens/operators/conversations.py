@@ -8,6 +8,8 @@ costs one partial row per task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,23 +57,25 @@ def latest_key() -> F.Column:
     )
 
 
-def latest_transfer_state(df: DataFrame) -> DataFrame:
+def latest_transfer_state(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One current row per non-null conversation id, with its number of deliveries.
 
     The kept row has the latest last sender message; among ties, the one
     latest in table order.  ``df`` must carry the table-order columns.
-    ``max_by`` over a struct keeps all 21 columns from that one row and is
-    combined map-side before the shuffle.
+    ``max_by`` over a struct keeps all columns from that one row and is
+    combined map-side before the shuffle.  With ``columns`` only these are
+    shuffled and returned.
     """
+    before, after = (columns, []) if columns else (S.TRANSFER_COLUMNS, S.ORDER_COLUMNS)
     keyed = df.where(F.col(S.CONVERSATION_ID).isNotNull())
     state = keyed.groupBy(S.CONVERSATION_ID).agg(
-        F.max_by(F.struct(*S.TRANSFER_COLUMNS, *S.ORDER_COLUMNS), latest_key()).alias("_latest"),
+        F.max_by(F.struct(*before, *after), latest_key()).alias("_latest"),
         F.count(F.lit(1)).alias(DELIVERIES),
     )
     return state.select(
-        *[F.col(f"_latest.{c}").alias(c) for c in S.TRANSFER_COLUMNS],
+        *[F.col(f"_latest.{c}").alias(c) for c in before],
         DELIVERIES,
-        *[F.col(f"_latest.{c}").alias(c) for c in S.ORDER_COLUMNS],
+        *[F.col(f"_latest.{c}").alias(c) for c in after],
     )
 
 

@@ -101,7 +101,8 @@ def practice_failure_streaks(transfers: DataFrame, minimum: int = 3) -> DataFram
     Every conversation counts once, by its latest state; ``transfers`` must
     carry the table-order columns.
     """
-    rows = latest_transfer_state(transfers).filter(
+    columns = [S.CONVERSATION_ID, S.REQUESTING_PRACTICE_ODS_CODE, S.DATE_REQUESTED, S.STATUS]
+    rows = latest_transfer_state(transfers, columns).filter(
         F.col(S.REQUESTING_PRACTICE_ODS_CODE).isNotNull() & F.col(S.DATE_REQUESTED).isNotNull()
     )
     rows = rows.withColumn("failed", F.coalesce(F.col(S.STATUS) == S.TECHNICAL_FAILURE, F.lit(False)))
