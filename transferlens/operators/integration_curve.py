@@ -27,7 +27,8 @@ def time_to_integration_curve(transfers: DataFrame) -> DataFrame:
     now = transfers.agg(F.max(S.DATE_REQUESTED).alias("now"))  # one row
     pathway = [S.REQUESTING_SUPPLIER, S.SENDING_SUPPLIER]
     integrated = F.coalesce(F.col(S.STATUS) == S.INTEGRATED_ON_TIME, F.lit(False)) | F.coalesce(F.col(S.FAILURE_REASON) == INTEGRATED_LATE, F.lit(False))
-    rows = latest_transfer_state(transfers).filter(F.col(S.DATE_REQUESTED).isNotNull()).crossJoin(F.broadcast(now))
+    columns = [*pathway, S.DATE_REQUESTED, S.STATUS, S.FAILURE_REASON, S.SLA_DURATION]
+    rows = latest_transfer_state(transfers, columns).filter(F.col(S.DATE_REQUESTED).isNotNull()).crossJoin(F.broadcast(now))
     watched = F.expr(f"CAST(extract(DAY FROM now - {S.DATE_REQUESTED}) AS BIGINT)")
     day = F.when(F.col("done"), F.when(F.col(S.SLA_DURATION) >= 0, F.ceil(F.col(S.SLA_DURATION) / DAY_SECONDS))).otherwise(watched)
     days = (
