@@ -72,6 +72,21 @@ def test_index_names_every_file_that_holds_an_id(spark, make_transfers, scratch)
     assert true <= possible and len(possible - true) <= 10
 
 
+def test_sought_ids_are_worked_out_once(spark, make_transfers, scratch):
+    path, index, asked = f"{scratch('store')}/2023-07-01-transfers.parquet", scratch("index"), spark.sparkContext.accumulator(0)
+    make_transfers({S.CONVERSATION_ID: "c1"}, {S.CONVERSATION_ID: "c1"}).coalesce(1).write.parquet(path)
+    id_index.write_index(spark.createDataFrame([("c1", START.date())], f"{S.CONVERSATION_ID} string, day date"), index)
+
+    def count(batches):
+        for batch in batches:
+            asked.add(batch.num_rows)
+            yield batch
+
+    sought = spark.createDataFrame([("c1",), ("c2",)], f"{S.CONVERSATION_ID} string").mapInArrow(count, f"{S.CONVERSATION_ID} string")
+    id_index.find_conversation_files(spark, index, [path], sought).collect()
+    assert asked.value == 2
+
+
 def test_merging_a_batch_again_changes_nothing(spark, make_transfers, scratch):
     path = scratch("deliveries")
     make_transfers(*[{S.CONVERSATION_ID: f"c{i % 7}", S.SLA_DURATION: i} for i in range(20)]).coalesce(1).write.parquet(path)

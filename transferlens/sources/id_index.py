@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transferlens import schema as S
+from transferlens.session import checkpoint_root
 from transferlens.sources.daily_files import day_of_path
 
 PROBES = 7
@@ -35,10 +36,11 @@ def positions(column: str, size: Column) -> Column:
 def write_index(held: DataFrame, index_path: str) -> None:
     """Write the index of ids (conversation_id, day) to ``index_path``, which must not exist yet.
 
-    Filters are sized for the day with most ids.
+    Filters are sized for the day with most ids, to within a few percent.  Ids
+    that repeat set the same bits again, so they are not sorted out first.
     """
-    held = held.distinct()
-    size = max(64, BITS_PER_ID * held.groupBy("day").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0])
+    ids = held.groupBy("day").agg(F.approx_count_distinct(S.CONVERSATION_ID, 0.02).alias("ids"))
+    size = max(64, BITS_PER_ID * ids.agg(F.coalesce(F.max("ids"), F.lit(0))).first()[0])
     place = F.explode(positions(S.CONVERSATION_ID, F.lit(size))).alias("position")
     (
         held.select(place, F.expr("unix_date(day) div 64").alias("block"), F.expr("int(pmod(unix_date(day), 64))").alias("bit"))
@@ -72,7 +74,8 @@ def find_conversation_files(spark: SparkSession, index_path: str, paths: Sequenc
     ``ids`` has a column conversation_id; nulls are ignored and repeated ids
     count once.  Only files that the index doesn't rule out are opened.
     """
-    possible = possible_days(spark.read.parquet(index_path), ids)
+    checkpoint_root(spark)
+    possible = possible_days(spark.read.parquet(index_path), ids).checkpoint()  # read twice
     days = {str(r.day) for r in possible.select("day").distinct().collect()}  # at most one per file
     opened = [p for p in paths if p.rsplit("/", 1)[-1][:10] in days]
     if not opened:
