@@ -84,6 +84,16 @@ def test_daily_rate_stream_equals_batch_after_restarts(spark, tmp_path):
     assert streamed == {tuple(r) for r in batch.collect()}
 
 
+def test_daily_rate_counts_are_kept_by_many_tasks(spark, tmp_path):
+    os.makedirs(tmp_path / "in")
+    pq.write_table(_day_table(dt.date(2023, 7, 1), 30), tmp_path / "in" / "a.parquet")
+    query = daily_rate.start_daily_rate(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "c"))
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert max(s.numTasks for s in stages if s) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_daily_rate_stream_refuses_a_file_without_a_column(spark, tmp_path):
     os.makedirs(tmp_path / "in")
     pq.write_table(_day_table(dt.date(2023, 7, 1), 3).drop_columns([S.STATUS]), tmp_path / "in" / "a.parquet")

@@ -68,7 +68,8 @@ def start_daily_rate(
             "technical_failures_percentage", C.percentage("total_technical_failures", "total_transfers")
         ).select(*RATE_COLUMNS)
         folder = f"{target_path}/batch={batch_id}"
-        rates.coalesce(1).write.mode("overwrite").parquet(folder)
+        # Only these go to one task; the counts stay with the tasks that hold their state.
+        rates.repartition(1).write.mode("overwrite").parquet(folder)
         _write_pointer(spark, target_path, batch_id)
         # Folders this query wrote earlier in this run are superseded once the
         # pointer has moved on; keep the previous one for readers in flight.

@@ -80,9 +80,9 @@ def start_silence_alerts(
         session = batch.sparkSession
         known = session.read.schema(SPANS).parquet(f"{work_path}/spans/batch={number - 1}") if number else session.createDataFrame([], SPANS)
         target = f"{work_path}/spans/batch={number}"
-        join_spans(known.unionByName(signs_of_life(batch)), days).coalesce(1).write.mode("overwrite").parquet(target)
+        join_spans(known.unionByName(signs_of_life(batch)), days).repartition(1).write.mode("overwrite").parquet(target)
         now = session.read.schema(SPANS).parquet(target)
-        alert_changes(silences(known, days), silences(now, days)).coalesce(1).write.mode("overwrite").parquet(f"{work_path}/alerts/batch={number}")
+        alert_changes(silences(known, days), silences(now, days)).repartition(1).write.mode("overwrite").parquet(f"{work_path}/alerts/batch={number}")
 
     writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", f"{work_path}/checkpoint")
     return (writer.trigger(availableNow=True) if available_now else writer).start()
