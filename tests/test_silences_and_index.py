@@ -9,6 +9,7 @@ import random
 from pyspark.sql import functions as F
 
 from transferlens import schema as S
+from transferlens.operators import conversations
 from transferlens.operators.conversations import upsert_latest_state
 from transferlens.plans.job import log_failure_percentage
 from transferlens.sources import id_index
@@ -102,6 +103,23 @@ def test_merging_a_batch_again_changes_nothing(spark, make_transfers, scratch):
     assert read() == [(f"c{i}", max(range(i, 20, 7)), len(range(i, 20, 7))) for i in range(7)]
 
 
+def test_deliveries_are_shuffled_once_for_the_state_table(spark, make_transfers):
+    rows = make_transfers({}, {}).withColumns({S.ORDER_FILE: F.lit("one"), S.ORDER_ROW: F.lit(1), "bucket": F.lit(1)})
+    merged = conversations.merge_latest_state(None, conversations.as_single_deliveries(rows), ["bucket"])
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
+def test_conversations_with_very_many_deliveries_are_combined_first(spark, make_transfers, scratch, monkeypatch):
+    monkeypatch.setattr(conversations, "PART_ROWS", 5)
+    rows = make_transfers(*[{S.CONVERSATION_ID: "often" if i % 2 else f"c{i}", S.SLA_DURATION: i} for i in range(40)])
+    rows = rows.withColumns({S.ORDER_FILE: F.lit("one"), S.ORDER_ROW: F.col(S.SLA_DURATION)})
+    table, expected = scratch("crowded"), {("often", 39, 20)} | {(f"c{i}", i, 1) for i in range(0, 40, 2)}
+    for _ in range(2):
+        state = upsert_latest_state(spark, rows, table, buckets=2)
+        assert {tuple(r) for r in state.select(S.CONVERSATION_ID, S.SLA_DURATION, "deliveries").collect()} == expected
+
+
 def test_failure_percentage_is_logged_for_monitors(caplog):
     manifest = {"technical-failures-percentage": "12.5", "total-transfers": "8", "total-technical-failures": "1"}
     with caplog.at_level(logging.INFO, "transferlens"):

@@ -8,6 +8,7 @@ costs one partial row per task.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,35 +85,57 @@ PLACE = "struct<file: string, row: bigint>"
 BATCH = f"struct<first: {PLACE}, last: {PLACE}, rows: bigint>"
 
 
-def merge_latest_state(current: DataFrame | None, deliveries: DataFrame) -> DataFrame:
+def as_single_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Deliveries as :func:`combine_states` takes them: each the first, last and only one of its conversation."""
+    place = F.struct(*S.ORDER_COLUMNS).cast(PLACE)
+    keyed = deliveries.where(F.col(S.CONVERSATION_ID).isNotNull())
+    return keyed.withColumns({"_first": place, "_last": place, "_rows": F.lit(1).cast("bigint"), BATCHES: F.lit(None).cast(f"array<{BATCH}>")})
+
+
+def combine_states(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per conversation: its latest, with the extent of its new deliveries and its earlier batches.
+
+    ``keys`` are columns that follow from the conversation id; rows that are
+    already partitioned by them stay where they are.
+    """
+    whole = (*S.TRANSFER_COLUMNS, *S.ORDER_COLUMNS)
+    combined = rows.groupBy(*keys, S.CONVERSATION_ID).agg(
+        F.max_by(F.struct(*whole), latest_key()).alias("_latest"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+        F.sum("_rows").alias("_rows"),
+        F.max(BATCHES).alias(BATCHES),
+    )
+    return combined.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in whole], "_first", "_last", "_rows", BATCHES)
+
+
+def merge_latest_state(current: DataFrame | None, fresh: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Fold new deliveries into a current state table (the columns of :func:`latest_transfer_state` and :data:`BATCHES`).
 
     The newer row replaces the older one.  A conversation remembers the batches
     it was delivered in, so that merging the same batch again changes nothing.
+    ``fresh`` comes from :func:`as_single_deliveries`; the result is partitioned by ``keys``, if given.
     """
-    whole = F.struct(*S.TRANSFER_COLUMNS, *S.ORDER_COLUMNS)
-    place = F.struct(*S.ORDER_COLUMNS)
-    batch = F.struct(F.min(place), F.max(place), F.count(F.lit(1))).cast(BATCH)
-    keyed = deliveries.where(F.col(S.CONVERSATION_ID).isNotNull())
-    merged = keyed.groupBy(S.CONVERSATION_ID).agg(F.max_by(whole, latest_key()).alias("_latest"), F.array(batch).alias(BATCHES))
+    rows = fresh
     if current is not None:
         if BATCHES not in current.columns:  # a table from before batches were remembered
             earlier = F.struct(F.lit(None).cast(PLACE), F.lit(None).cast(PLACE), F.col(DELIVERIES)).cast(BATCH)
             current = current.withColumn(BATCHES, F.array(earlier))
-        both = merged.select("_latest.*", BATCHES).unionByName(current.drop(DELIVERIES))
-        batches = F.array_distinct(F.flatten(F.collect_list(BATCHES)))
-        merged = both.groupBy(S.CONVERSATION_ID).agg(F.max_by(whole, latest_key()).alias("_latest"), batches.alias(BATCHES))
+        rows = fresh.unionByName(current.drop(DELIVERIES), allowMissingColumns=True)
+    if keys:
+        rows = rows.repartition(*keys)
+    batch = F.array(F.struct("_first", "_last", "_rows").cast(BATCH))
+    known = F.coalesce(BATCHES, F.array().cast(f"array<{BATCH}>"))
+    batches = F.when(F.col("_rows").isNull(), known).otherwise(F.array_union(known, batch))
+    merged = combine_states(rows, keys).withColumn(BATCHES, batches)
     delivered = F.aggregate(BATCHES, F.lit(0).cast("bigint"), lambda total, one: total + one["rows"])
-    return merged.select(
-        *[F.col(f"_latest.{c}").alias(c) for c in S.TRANSFER_COLUMNS],
-        delivered.alias(DELIVERIES),
-        *[F.col(f"_latest.{c}").alias(c) for c in S.ORDER_COLUMNS],
-        BATCHES,
-    )
+    return merged.select(*S.TRANSFER_COLUMNS, delivered.alias(DELIVERIES), *S.ORDER_COLUMNS, BATCHES, *keys)
 
 
 STATE_BUCKET = "state_bucket"
+STATE_PART = "_part"
 PART_ROWS = 1_000_000  # deliveries to a bucket for which one more task writes it
+CELLS = 256  # of a bucket; a cell with more than PART_ROWS deliveries holds a conversation with very many
 
 
 def state_bucket(buckets: int) -> F.Column:
@@ -132,8 +155,12 @@ def upsert_latest_state(
     written.  A batch that is merged again, say after a restart, changes
     nothing.
     """
-    fresh = deliveries.where(F.col(S.CONVERSATION_ID).isNotNull()).withColumn(STATE_BUCKET, state_bucket(buckets))
-    touched = dict(fresh.groupBy(STATE_BUCKET).count().collect())  # a row per bucket
+    fresh = as_single_deliveries(deliveries)
+    hashed = lambda seed, n: F.pmod(F.xxhash64(F.lit(seed), S.CONVERSATION_ID), F.lit(n)).cast("int")
+    cells = fresh.groupBy(state_bucket(buckets).alias("bucket"), hashed(2, CELLS).alias("cell")).count().collect()
+    touched: Counter[int] = Counter()
+    for r in cells:
+        touched[r.bucket] += r["count"]
     if not touched:
         return spark.read.parquet(table_path) if _exists(spark, table_path) else merge_latest_state(None, fresh)
     current = None
@@ -143,15 +170,20 @@ def upsert_latest_state(
             .where(F.col(STATE_BUCKET).isin(list(touched)))
             .drop(STATE_BUCKET)
         )
-    parts = -(-max(touched.values()) // PART_ROWS)
-    merged = merge_latest_state(current, fresh.drop(STATE_BUCKET)).withColumn(STATE_BUCKET, state_bucket(buckets))
+    if crowded := [r.bucket * CELLS + r.cell for r in cells if r["count"] > PART_ROWS]:
+        # Their deliveries are combined where they are read, so that no task gets all those of one conversation.
+        is_crowded = (state_bucket(buckets) * CELLS + hashed(2, CELLS)).isin(crowded)
+        fresh = fresh.where(~is_crowded).unionByName(combine_states(fresh.where(is_crowded)))
+    place = {STATE_BUCKET: state_bucket(buckets), STATE_PART: hashed(1, -(-max(touched.values()) // PART_ROWS))}
+    fresh, current = fresh.withColumns(place), None if current is None else current.withColumns(place)
+    merged = merge_latest_state(current, fresh, (STATE_BUCKET, STATE_PART))
     if current is not None:
         # Materialise (in the checkpoint folder) before overwriting the
         # buckets the merge reads from.
         merged = merged.checkpoint()
     (
-        merged.repartition(STATE_BUCKET, F.pmod(F.xxhash64(F.lit(1), S.CONVERSATION_ID), F.lit(parts)))
-        .sortWithinPartitions(STATE_BUCKET, S.CONVERSATION_ID)
+        merged.sortWithinPartitions(STATE_BUCKET, STATE_PART, S.CONVERSATION_ID)
+        .drop(STATE_PART)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(STATE_BUCKET)
