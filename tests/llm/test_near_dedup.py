@@ -67,6 +67,14 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 1 for i in range(1, 61)} | {100: 100, 200: 200, 201: 200}
 
 
+def test_edges_are_worked_out_once(spark):
+    """They can be the result of comparing all near copies."""
+    made = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize([(i, i + 1) for i in range(10)], 2).map(lambda row: made.add(1) or row)
+    assert connected_components(spark.createDataFrame(rows, "a long, b long")).count() == 11
+    assert made.value == 10
+
+
 def test_sets_without_a_common_shingle_share_no_band():
     """Otherwise chance alone joins most of a large corpus into one family, whose pairs are all compared."""
     count, size, bands = 30000, 40, band_count(0.8)
