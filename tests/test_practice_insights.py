@@ -43,6 +43,16 @@ def test_suppliers_are_those_last_seen(spark, table):
     assert any(clean(r["requesting_supplier"]) is None and at_time(r, "requesting") for r in rows)
 
 
+def test_suppliers_are_not_sorted_by_the_tasks_that_read_files(spark, small_dir):
+    """Their memory would grow with the size of a file."""
+    plan = jobs.supplier_at_request_time(spark, small_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
+    sorted_by = [i for i, line in enumerate(plan) if "partial_min(supplier" in line]
+    assert sorted_by
+    for i in sorted_by:
+        below = itertools.takewhile(lambda line: "Scan parquet" not in line, plan[i:])
+        assert any("Exchange" in line for line in below)
+
+
 def test_practices_of_any_window_are_counted_from_sketches(spark, table):
     path, rows = table
     got = jobs.distinct_practices_any_window(spark, path).collect()

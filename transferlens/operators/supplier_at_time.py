@@ -33,7 +33,8 @@ def last_known_suppliers(transfers: DataFrame) -> DataFrame:
 
     Of several suppliers at one time the least counts.
     """
-    seen = both_sides(transfers).groupBy("code", "at").agg(F.min("supplier").alias("supplier")).withColumn("day", F.to_date("at"))
+    # The least of several texts is found by sorting.  Dealt out first, rows are sorted in small parts and not by the task that reads a whole file.
+    seen = both_sides(transfers).repartition("code", "at").groupBy("code", "at").agg(F.min("supplier").alias("supplier")).withColumn("day", F.to_date("at"))
     until_then = Window.partitionBy("code", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     within = seen.withColumn("known", F.last("supplier", ignorenulls=True).over(until_then))
     # One row per practice and day.
