@@ -14,6 +14,8 @@ from transferlens.sinks.csv import part_files, remove_own, rename_overwrite
 from transferlens.sources import daily_files as D
 from transferlens.sources import transfers as TR
 
+BROADCAST_ROWS = 4_000_000  # lost rows whose places are sent to every task at most; more are joined by a shuffle
+
 
 def superseded_rows(rows: DataFrame) -> DataFrame:
     """Rows of daily files whose conversation has a later one: their day, position and status.
@@ -61,7 +63,10 @@ def correct_daily_files(spark: SparkSession, root: str, cutoff_days: int, window
         (F.col("technical_failures_before") - F.col("technical_failures_lost")).alias("technical_failures_after"),
     ).checkpoint()  # counted before any file changes
 
-    changed = {r.day for r in report.filter("rows_after < rows_before").collect()}
+    changed = {r.day: r.rows_before - r.rows_after for r in report.filter("rows_after < rows_before").collect()}
+    places = lost.select(D.SOURCE_DAY, D.ROW_IN_FILE)
+    if sum(changed.values()) <= BROADCAST_ROWS:  # the files' rows need not be shuffled to find them
+        places = F.broadcast(places)
     targets = {day: path for day, path in zip(window.days(), paths, strict=True) if day in changed}
     by_schema: dict[str, dict] = {}
     for day, path in targets.items():
@@ -70,7 +75,7 @@ def correct_daily_files(spark: SparkSession, root: str, cutoff_days: int, window
     try:
         written = {}
         for number, group in enumerate(by_schema.values()):
-            written |= write_without(spark, group, lost, f"{staging}/{number}")
+            written |= write_without(spark, group, places, f"{staging}/{number}")
         for day, path in targets.items():
             rename_overwrite(spark, written[day], path)
     finally:
@@ -79,14 +84,14 @@ def correct_daily_files(spark: SparkSession, root: str, cutoff_days: int, window
 
 
 def write_without(spark: SparkSession, files: dict, lost: DataFrame, folder: str) -> dict:
-    """Write daily files of one schema, given by day, without their ``lost`` rows; returns each day's new file."""
+    """Write daily files of one schema, given by day, without the rows at ``lost`` days and positions; returns each day's new file."""
     stored = spark.read.parquet(*files.values())
     kept = (
         TR.with_table_order(stored)
         .withColumns({D.SOURCE_DAY: D.day_of_path(F.col(S.ORDER_FILE)), D.ROW_IN_FILE: F.col(S.ORDER_ROW)})
-        .join(lost.select(D.SOURCE_DAY, D.ROW_IN_FILE), [D.SOURCE_DAY, D.ROW_IN_FILE], "left_anti")
+        .join(lost, [D.SOURCE_DAY, D.ROW_IN_FILE], "left_anti")
     )
-    ordered = kept.repartition(D.SOURCE_DAY).sortWithinPartitions(D.SOURCE_DAY, D.ROW_IN_FILE)
+    ordered = D.deal_by_day(kept, D.SOURCE_DAY, len(files)).sortWithinPartitions(D.SOURCE_DAY, D.ROW_IN_FILE)
     ordered.select(*stored.columns, D.SOURCE_DAY).write.partitionBy(D.SOURCE_DAY).parquet(folder)
     written = {}
     for day in files:
